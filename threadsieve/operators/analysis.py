@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from threadsieve.constants import TEXT_FIELDS
 from threadsieve.functions.cleaning import DEFAULT_RULES, CleaningRules
@@ -28,7 +29,7 @@ DEFAULT_WORDFORMS = {"routers": "router", "drivers": "driver", "fixed": "fix", "
 
 
 # Vectorised stemming of batches of distinct terms.
-stem_udf = F.pandas_udf(stem_series, "string")
+stem_udf = F.pandas_udf(stem_series, StringType())
 
 
 @dataclass(frozen=True)
