@@ -27,7 +27,8 @@ def _pairs(spark: SparkSession, paths, sep: str, left: str, right: str) -> DataF
     parts = lines.select(F.split("line", F.lit(sep), 2).alias("p"))
     out = parts.select(F.lower(F.trim(F.regexp_replace(F.col("p")[0], " +", " "))).alias(left),
                        F.lower(F.trim(F.col("p")[1])).alias(right))
-    return out.where((F.col(left) != "") & (F.col(right) != "")).dropDuplicates([left])
+    # A repeated entry keeps its smallest value, so the result does not depend on file order.
+    return out.where((F.col(left) != "") & (F.col(right) != "")).groupBy(left).agg(F.min(right).alias(right))
 
 
 def load_exceptions(spark: SparkSession, paths) -> DataFrame:
