@@ -28,8 +28,11 @@ DEFAULT_STOPWORDS = ("the", "and", "a", "of", "to", "is", "it", "in", "on", "for
 DEFAULT_WORDFORMS = {"routers": "router", "drivers": "driver", "fixed": "fix", "works": "work", "broken": "break"}
 
 
-# Vectorised stemming of batches of distinct terms.
-stem_udf = F.pandas_udf(stem_series, StringType())
+# Vectorised stemming of batches of distinct terms.  Marked nondeterministic so
+# the optimizer never moves a filter on its result below the vocabulary's
+# distinct (or infers it across a join), which would stem every token instead
+# of every distinct term.
+stem_udf = F.pandas_udf(stem_series, StringType()).asNondeterministic()
 
 
 @dataclass(frozen=True)

@@ -43,9 +43,12 @@ def matching_postings(docs: DataFrame, terms, field: str = "keywordtext", analyz
     keeps a word's first character, so the vocabulary is narrowed to words
     sharing a first character with some query term before it is stemmed.
     """
-    arr = token_array(_field_text(docs, field, analyzer))
-    tokens = docs.select("id", F.size(arr).cast("bigint").alias("dl"),
-                         F.posexplode(arr).alias("pos", "term"))
+    # The token array is built once and measured before it is exploded, so the
+    # regular expressions run once per document and no exploded row carries
+    # the whole array.
+    arrays = docs.select("id", token_array(_field_text(docs, field, analyzer)).alias("toks"))
+    sized = arrays.select("id", "toks", F.size("toks").cast("bigint").alias("dl"))
+    tokens = sized.select("id", "dl", F.posexplode("toks").alias("pos", "term"))
     tokens = remove_stopwords(tokens, analyzer.stopwords)
     if isinstance(terms, DataFrame):
         wanted = terms.select("term").distinct()
