@@ -347,6 +347,19 @@ def search_everything(spark, folder, text="router firmware"):
     return res.select("rank", "id", "contenttypeid", "groupid", "weight")
 
 
+def search_main_index(spark, folder, text="router firmware"):
+    """The same search read from the folder's active main index, which is built first if there is none.
+
+    Only the postings of the query's terms are read; corpus statistics come from
+    the index's stored per-type rows.
+    """
+    root = output_root(spark, folder)
+    if pub.active_version(spark, root, "main") is None:
+        ix.rebuild_main(_tables(spark, folder), root)
+    res = se.search(None, se.Criteria(text=text), index=se.open_index(spark, root))
+    return res.select("rank", "id", "contenttypeid", "groupid", "weight")
+
+
 def quick_post_search(spark, folder, text="license thing nicht"):
     res = se.quick_search(_posts(spark, folder), text)
     return res.select("rank", "id", "groupid", "weight")

@@ -56,8 +56,8 @@ class Analyzer:
 PLAIN = Analyzer()
 
 
-def field_text(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
-    """(id, field, text) for each analysed field, after clean-up and exceptions."""
+def field_text(docs: DataFrame, analyzer: Analyzer = PLAIN, carry=()) -> DataFrame:
+    """(id, carried columns..., field, text) for each analysed field, after clean-up and exceptions."""
     parts = []
     for name in analyzer.fields:
         text = F.lower(F.col(name))
@@ -66,7 +66,13 @@ def field_text(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
         if analyzer.exceptions:
             text = exceptions_expression(text, analyzer.exceptions)
         parts.append(F.struct(F.lit(name).alias("field"), text.alias("text")))
-    return docs.select("id", F.inline(F.array(*parts)))
+    return docs.select("id", *carry, F.inline(F.array(*parts)))
+
+
+def field_arrays(docs: DataFrame, analyzer: Analyzer = PLAIN, carry=()) -> DataFrame:
+    """(id, carried columns..., field, toks, dl): each field's token array, built once, and its length."""
+    arrays = field_text(docs, analyzer, carry).select("id", *carry, "field", token_array("text").alias("toks"))
+    return arrays.select("id", *carry, "field", "toks", F.size("toks").cast("bigint").alias("dl"))
 
 
 def tokenize(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
@@ -154,6 +160,41 @@ def build_postings(docs: DataFrame, analyzer: Analyzer = PLAIN, keep_type: bool
     return post
 
 
+INDEX_CARRY = ("contenttypeid", "visible")
+
+
+def index_postings(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
+    """Postings as the published index stores them: (id, contenttypeid, visible, field, dl, term, tf, positions).
+
+    Each row also carries its document's type, visibility and field length, so a
+    search reads only the postings of its terms and needs no join for scoring.
+    """
+    arrays = field_arrays(docs, analyzer, INDEX_CARRY)
+    tokens = arrays.select("id", *INDEX_CARRY, "field", "dl",
+                           F.posexplode("toks").alias("p", "term")).withColumn("pos", (F.col("p") + 1).cast("int"))
+    tokens = remove_stopwords(tokens, analyzer.stopwords)
+    if analyzer.stem or analyzer.wordforms:
+        m = term_map(tokens.select("term"), analyzer)
+        tokens = tokens.join(m.select("term", "stem"), "term").withColumn("term", F.col("stem"))
+    grouped = tokens.groupBy("id", *INDEX_CARRY, "field", "dl", "term").agg(
+        F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions"))
+    return grouped.select("id", F.col("contenttypeid").cast("bigint"), F.col("visible").cast("bigint"), "field", "dl",
+                          "term", "tf", "positions")
+
+
+def field_statistics(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
+    """(contenttypeid, visible, field, docs, total_length) of the live documents: what BM25 needs of a corpus.
+
+    One small row per type, visibility and field; a search sums the rows of the
+    types it reads to get N and the mean field length.
+    """
+    live = docs.where(F.col("deleted") == F.lit(False))
+    arrays = field_arrays(live, analyzer, INDEX_CARRY)
+    return (arrays.groupBy(F.col("contenttypeid").cast("bigint").alias("contenttypeid"),
+                           F.col("visible").cast("bigint").alias("visible"), "field")
+            .agg(F.count(F.lit(1)).alias("docs"), F.sum("dl").cast("bigint").alias("total_length")))
+
+
 def term_statistics(postings: DataFrame) -> DataFrame:
     """Per field and term: documents holding it (df) and total occurrences (cf)."""
     return postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").cast("bigint").alias("cf"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threadsieve import constants as C
 from threadsieve.functions.cleaning import DEFAULT_RULES
 from threadsieve.operators import changes as ch
-from threadsieve.operators.analysis import PLAIN, Analyzer, build_postings
+from threadsieve.operators.analysis import PLAIN, Analyzer, field_statistics, index_postings
 from threadsieve.operators.documents import docs_forum, docs_post, searchable_sources
 from threadsieve.sources import publish as pub
 
@@ -84,8 +84,10 @@ def rebuild_main(tables, root: str, analyzer: Analyzer = PLAIN, activate: bool =
     # Bodies are already cleaned, so the analyser must not clean them again.
     post_analyzer = Analyzer(rules=analyzer.rules, clean_fields=(), exceptions=analyzer.exceptions,
                              stopwords=analyzer.stopwords, wordforms=analyzer.wordforms, stem=analyzer.stem)
-    postings = build_postings(docs, post_analyzer)
-    version = pub.publish_index(docs, postings, root, "main", activate=False, info={"cutoff": cutoff})
+    postings = index_postings(docs, post_analyzer)
+    stats = field_statistics(docs, post_analyzer)
+    version = pub.publish_index(docs, postings, root, "main", activate=False, info={"cutoff": cutoff},
+                                parts={"stats": stats})
     written = pub.read_version(spark, root, "main", version)
     marks = ch.high_water_mark(written.select("contenttypeid", "primaryid"))
     marks_path = pub.version_path(root, "main", version) + "/marks"
@@ -115,9 +117,9 @@ def refresh_delta(tables, log: DataFrame, root: str, cutoff: int = 0, marks: Dat
         version = f"c{cutoff:020d}-s{int(top['s'] or 0):020d}-n{int(top['n']):012d}"
     post_analyzer = Analyzer(rules=analyzer.rules, clean_fields=(), exceptions=analyzer.exceptions,
                              stopwords=analyzer.stopwords, wordforms=analyzer.wordforms, stem=analyzer.stem)
-    postings = build_postings(delta, post_analyzer)
+    postings = index_postings(delta, post_analyzer)
     pub.publish_index(delta, postings, root, "delta", version=version, kill=kill,
-                      info={"cutoff": cutoff}, activate=True)
+                      info={"cutoff": cutoff}, activate=True, parts={"stats": field_statistics(delta, post_analyzer)})
     written = pub.read_version(spark, root, "delta", version)
     written_kill = pub.read_version(spark, root, "delta", version, "killlist")
     return version, refresh_rows(written, written_kill)

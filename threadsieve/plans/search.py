@@ -18,7 +18,7 @@ from threadsieve.operators import filters as flt
 from threadsieve.operators.analysis import PLAIN, Analyzer, query_terms
 from threadsieve.operators.matching import is_blank
 from threadsieve.operators.ranking import (collapse_groups, corpus_size, global_rank, group_key, relevance,
-                                           site_limit, sort_order, top_k)
+                                           site_limit, sort_order, term_weights, top_k)
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,46 @@ class Criteria:
     visible_only: bool = False
 
 
-def _scored(docs: DataFrame, criteria: Criteria, analyzer: Analyzer) -> DataFrame:
+@dataclass(frozen=True)
+class IndexSnapshot:
+    """One published index version: documents, postings and field statistics.
+
+    Postings are stored per content type and sorted by term, and each row carries
+    its document's field length and visibility, so a search reads only the
+    postings of its terms and the statistics rows of its types.
+    """
+
+    documents: DataFrame
+    postings: DataFrame
+    stats: DataFrame
+
+
+def open_index(spark, root: str, kind: str = "main") -> IndexSnapshot:
+    """The active version of a published index under ``root``."""
+    from threadsieve.sources import publish as pub
+
+    version = pub.active_version(spark, root, kind)
+    if version is None:
+        raise RuntimeError(f"no active {kind} index under {root}")
+    return IndexSnapshot(*(pub.read_version(spark, root, kind, version, part)
+                           for part in ("documents", "postings", "stats")))
+
+
+def _index_hits(index: IndexSnapshot, terms, field: str, types, visible_only: bool) -> DataFrame:
+    """(id, weight) from stored postings: BM25 with N and mean length from the stored statistics."""
+    keep = F.col("contenttypeid").isin(types) & (F.col("field") == field)
+    if visible_only:
+        keep = keep & (F.col("visible") == 1)
+    row = index.stats.where(keep).agg(F.sum("docs").alias("n"), F.sum("total_length").alias("total")).first()
+    n = int(row["n"] or 0)
+    if n == 0:
+        return index.postings.select("id", F.lit(0).cast("bigint").alias("weight")).where(F.lit(False))
+    matches = index.postings.where(keep & F.col("term").isin(list(terms))).select("id", "dl", "term", "tf")
+    weights = term_weights(matches, n, float(row["total"] or 0) / n)
+    return weights.groupBy("id").agg(F.sum("w").cast("bigint").alias("weight"))
+
+
+def _scored(docs: DataFrame, criteria: Criteria, analyzer: Analyzer, index: IndexSnapshot | None = None) -> DataFrame:
     """Documents kept by the text and tag criteria, with their weight (0 without keywords)."""
     spark = docs.sparkSession
     field = "grouptitle" if criteria.title_only else "keywordtext"
@@ -69,22 +108,29 @@ def _scored(docs: DataFrame, criteria: Criteria, analyzer: Analyzer) -> DataFram
     terms = query_terms(spark, criteria.text, analyzer)
     if not terms:
         return base.where(F.lit(False)).withColumn("weight", F.lit(0).cast("bigint"))
+    if index is not None:
+        hits = _index_hits(index, terms, field, flt.content_type_ids(criteria.types), criteria.visible_only)
+        return base.join(hits, "id")
     # Statistics come from every document of the searched types, before other filters.
     stats = corpus_size(docs, field, analyzer)
     hits = relevance(docs, terms, field, analyzer, stats=stats)
     return base.join(hits, "id")
 
 
-def search(docs: DataFrame, criteria: Criteria = Criteria(), analyzer: Analyzer = PLAIN,
-           forum: DataFrame | None = None) -> DataFrame:
+def search(docs: DataFrame | None, criteria: Criteria = Criteria(), analyzer: Analyzer = PLAIN,
+           forum: DataFrame | None = None, index: IndexSnapshot | None = None) -> DataFrame:
     """(rank, id, contenttypeid, groupid, weight, ...) of the best hits, in rank order.
 
-    ``docs`` is the live document table.  With ``forum`` given and no forum
-    filter chosen, forums without the index-posts option are left out.
+    ``docs`` is the live document table, analysed at query time; or pass a
+    published ``index`` (``open_index``) to score from its stored postings, which
+    reads only the postings of the query's terms.  With ``forum`` given and no
+    forum filter chosen, forums without the index-posts option are left out.
     """
+    if index is not None:
+        docs = index.documents
     d = flt.filter_live(docs, criteria.visible_only)
     d = flt.filter_content_types(d, criteria.types)
-    scored = _scored(d, criteria, analyzer)
+    scored = _scored(d, criteria, analyzer, index)
     for f in criteria.filters:
         scored = flt.apply_filter(scored, f.name, f.op, f.values, f.lo, f.hi)
     if forum is not None and not any(f.name == "forumid" for f in criteria.filters):

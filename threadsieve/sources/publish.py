@@ -61,8 +61,11 @@ def _write_marker(spark: SparkSession, path: str, info: dict) -> None:
 
 def publish_index(docs: DataFrame, postings: DataFrame | None, root: str, kind: str = "main",
                   version: str | None = None, activate: bool = True, kill: DataFrame | None = None,
-                  info: dict | None = None) -> str:
-    """Write a new version of a main or delta index; switch readers to it only when ``activate``."""
+                  info: dict | None = None, parts: dict | None = None) -> str:
+    """Write a new version of a main or delta index; switch readers to it only when ``activate``.
+
+    ``parts`` names further small tables stored with the version (such as field statistics).
+    """
     spark = docs.sparkSession
     version = version or new_version()
     base = version_path(root, kind, version)
@@ -73,6 +76,8 @@ def publish_index(docs: DataFrame, postings: DataFrame | None, root: str, kind:
              .write.mode("overwrite").partitionBy("contenttypeid").parquet(base + "/postings"))
         if kill is not None:
             kill.write.mode("overwrite").parquet(base + "/killlist")
+        for name, part in sorted((parts or {}).items()):
+            part.write.mode("overwrite").parquet(f"{base}/{name}")
         _write_marker(spark, base + "/_commit", dict(info or {}, version=version, kind=kind))
     if activate:
         activate_version(spark, root, kind, version)
