@@ -120,3 +120,17 @@ def test_similar_threads_one_and_all(spark, sf001, posts, titles):
                for r in jobs.threads_similar_to(spark, sf001, threadid=tid).orderBy("rank").collect()]
         assert one == expected
         assert sorted(by_thread.get(tid, [])) == expected
+
+
+@pytest.mark.parametrize("depth", [1, 3, 64])
+def test_similar_threads_all_exact_at_any_depth(spark, sf001, posts, titles, depth):
+    docs, _ = posts
+    table = spark.read.parquet(sf001 + "/thread.parquet")
+    threads = {r.threadid: r.title for r in table.collect()}
+    got = sim.similar_threads_all(jobs.post_documents(spark, sf001), table.select("threadid", "title"),
+                                  depth=depth).collect()
+    by_thread = {}
+    for r in got:
+        by_thread.setdefault(r.threadid, []).append((r.rank, r.groupid, r.weight))
+    for tid, title in threads.items():
+        assert sorted(by_thread.get(tid, [])) == _similar_brute(docs, titles, title, tid), tid
