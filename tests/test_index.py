@@ -88,3 +88,25 @@ def test_refresh_replay_writes_nothing_new(spark, tiny, tmp_path):
 def test_published_postings_are_sorted_by_term(spark, tiny):
     out = jobs.publish_post_index(spark, tiny).collect()
     assert len(out) == 1 and out[0].contenttypeid == 1 and out[0].documents > 0 and out[0].postings > 0
+
+
+def test_feed_round_trip(spark, tiny, tmp_path):
+    from threadsieve.sources import feed
+
+    tables = ForumTables(spark, tiny)
+    delta = ix.delta_documents(tables, tables.changelog, 0)
+    kill = ix.post_kill_list(tables, tables.changelog, 0)
+    path = str(tmp_path / "feed")
+    feed.export_feed(delta, kill, path)
+    import glob
+
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(path + "/part-*")))
+    assert text.index("<schema>") < text.index("<document ") < text.index("<killlist>")
+    import xml.etree.ElementTree as ET
+
+    root = ET.fromstring(text)
+    assert root.tag == "docset" and len(root.findall("document")) == delta.count()
+    got = rows(feed.read_feed(spark, path))
+    expected = sorted([(r.id, "document") for r in delta.select("id").collect()]
+                      + [(r.id, "kill") for r in kill.collect()])
+    assert got == expected

@@ -70,6 +70,11 @@ def main_documents(tables, rules=DEFAULT_RULES, articles: DataFrame | None = Non
     return docs.withColumn("keywordtext", rules.apply(F.col("keywordtext")))
 
 
+def _analysed(written: DataFrame, analyzer: Analyzer):
+    """Postings and field statistics of documents already written (and cleaned)."""
+    return index_postings(written, analyzer), {"stats": field_statistics(written, analyzer)}
+
+
 def rebuild_main(tables, root: str, analyzer: Analyzer = PLAIN, activate: bool = True,
                  articles: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Nightly build of every source into a new main version; returns (version, per-type rows).
@@ -84,10 +89,8 @@ def rebuild_main(tables, root: str, analyzer: Analyzer = PLAIN, activate: bool =
     # Bodies are already cleaned, so the analyser must not clean them again.
     post_analyzer = Analyzer(rules=analyzer.rules, clean_fields=(), exceptions=analyzer.exceptions,
                              stopwords=analyzer.stopwords, wordforms=analyzer.wordforms, stem=analyzer.stem)
-    postings = index_postings(docs, post_analyzer)
-    stats = field_statistics(docs, post_analyzer)
-    version = pub.publish_index(docs, postings, root, "main", activate=False, info={"cutoff": cutoff},
-                                parts={"stats": stats})
+    version = pub.publish_index(docs, None, root, "main", activate=False, info={"cutoff": cutoff},
+                                derive=lambda written: _analysed(written, post_analyzer))
     written = pub.read_version(spark, root, "main", version)
     marks = ch.high_water_mark(written.select("contenttypeid", "primaryid"))
     marks_path = pub.version_path(root, "main", version) + "/marks"
@@ -117,9 +120,8 @@ def refresh_delta(tables, log: DataFrame, root: str, cutoff: int = 0, marks: Dat
         version = f"c{cutoff:020d}-s{int(top['s'] or 0):020d}-n{int(top['n']):012d}"
     post_analyzer = Analyzer(rules=analyzer.rules, clean_fields=(), exceptions=analyzer.exceptions,
                              stopwords=analyzer.stopwords, wordforms=analyzer.wordforms, stem=analyzer.stem)
-    postings = index_postings(delta, post_analyzer)
-    pub.publish_index(delta, postings, root, "delta", version=version, kill=kill,
-                      info={"cutoff": cutoff}, activate=True, parts={"stats": field_statistics(delta, post_analyzer)})
+    pub.publish_index(delta, None, root, "delta", version=version, kill=kill, info={"cutoff": cutoff},
+                      activate=True, derive=lambda written: _analysed(written, post_analyzer))
     written = pub.read_version(spark, root, "delta", version)
     written_kill = pub.read_version(spark, root, "delta", version, "killlist")
     return version, refresh_rows(written, written_kill)

@@ -82,10 +82,16 @@ def export_feed(docs: DataFrame, kill: DataFrame | None, path: str, fields=("gro
 
 
 def read_feed(spark, path: str) -> DataFrame:
-    """(id, kind) of what a feed holds, parsed back with Spark's XML reader."""
-    docs = (spark.read.format("xml").option("rowTag", "document").option("attributePrefix", "_")
-            .load(path).select(F.col("_id").cast("bigint").alias("id"), F.lit("document").alias("kind")))
-    kills = (spark.read.format("xml").option("rowTag", "killlist").load(path))
-    kill_ids = kills.select(F.explode(F.col("id")).cast("bigint").alias("id")) if "id" in kills.columns else \
-        spark.createDataFrame([], "id bigint")
-    return docs.unionByName(kill_ids.select("id", F.lit("kill").alias("kind")))
+    """(id, kind) of what a feed holds, read back line by line.
+
+    Every document starts a line with ``<document id="N">`` and every killed id
+    is a line ``<id>N</id>``; text inside elements is escaped, so neither can
+    appear inside a value.
+    """
+    lines = spark.read.text(path)
+    docs = lines.where(F.col("value").startswith('<document id="')).select(
+        F.regexp_extract("value", '^<document id="([0-9]+)">', 1).cast("bigint").alias("id"),
+        F.lit("document").alias("kind"))
+    kills = lines.where(F.col("value").rlike("^<id>[0-9]+</id>$")).select(
+        F.regexp_extract("value", "^<id>([0-9]+)</id>$", 1).cast("bigint").alias("id"), F.lit("kill").alias("kind"))
+    return docs.unionByName(kills)

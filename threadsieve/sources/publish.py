@@ -61,16 +61,22 @@ def _write_marker(spark: SparkSession, path: str, info: dict) -> None:
 
 def publish_index(docs: DataFrame, postings: DataFrame | None, root: str, kind: str = "main",
                   version: str | None = None, activate: bool = True, kill: DataFrame | None = None,
-                  info: dict | None = None, parts: dict | None = None) -> str:
+                  info: dict | None = None, parts: dict | None = None, derive=None) -> str:
     """Write a new version of a main or delta index; switch readers to it only when ``activate``.
 
-    ``parts`` names further small tables stored with the version (such as field statistics).
+    ``parts`` names further small tables stored with the version (such as field
+    statistics).  ``derive``, if given, is called with the documents as written
+    and returns ``(postings, parts)``: deriving them from the written documents
+    means the source joins and clean-up run once, not once per output.
     """
     spark = docs.sparkSession
     version = version or new_version()
     base = version_path(root, kind, version)
     if not is_committed(spark, root, kind, version):
         docs.write.mode("overwrite").partitionBy("contenttypeid").parquet(base + "/documents")
+        if derive is not None:
+            postings, derived = derive(spark.read.parquet(base + "/documents"))
+            parts = dict(parts or {}, **derived)
         if postings is not None:
             (postings.repartition("contenttypeid", "term").sortWithinPartitions("term")
              .write.mode("overwrite").partitionBy("contenttypeid").parquet(base + "/postings"))
