@@ -56,8 +56,10 @@ def matching_postings(docs: DataFrame, terms, field: str = "keywordtext", analyz
         terms = sorted(set(terms))
         if not terms:
             return tokens.where(F.lit(False)).select("id", "dl", "term", F.lit(0).cast("bigint").alias("tf"))
-        firsts = sorted({t[0] for t in terms})
-        tokens = tokens.where(F.substring("term", 1, 1).isin(firsts))
+        if not analyzer.wordforms:
+            # A word form may map to a base with another first letter; stems never do.
+            firsts = sorted({t[0] for t in terms})
+            tokens = tokens.where(F.substring("term", 1, 1).isin(firsts))
         wanted = None
     if analyzer.stem or analyzer.wordforms:
         m = term_map(tokens, analyzer)
@@ -69,6 +71,58 @@ def matching_postings(docs: DataFrame, terms, field: str = "keywordtext", analyz
     return tokens.groupBy("id", "dl", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+# Largest number of surface forms a query's terms may expand to before scoring
+# falls back to joining the stemmed vocabulary instead of a literal set.
+MAX_QUERY_FORMS = 10_000
+
+
+def scan_forms(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Analyzer = PLAIN,
+               max_forms: int = MAX_QUERY_FORMS):
+    """One pass over the field: (N, mean length, {surface form: index term}) for a list of query terms.
+
+    The pass counts every document and sums its length, and gathers the
+    distinct words that could stem to a query term (stems keep a word's first
+    character); only those are stemmed, once each.  The forms come back to the
+    driver only when there are at most ``max_forms`` of them; otherwise the
+    mapping is None and callers join the vocabulary instead.
+    """
+    firsts = sorted({t[0] for t in terms})
+    arrays = docs.select(token_array(_field_text(docs, field, analyzer)).alias("toks"))
+    per_doc = arrays.select(F.size("toks").cast("bigint").alias("dl"), F.array_distinct(
+        F.filter("toks", lambda t: F.substring(t, 1, 1).isin(firsts))).alias("cand"))
+    entries = per_doc.select(F.inline(F.concat(
+        F.array(F.struct(F.lit(None).cast("string").alias("term"), F.col("dl").alias("dl"))),
+        F.transform("cand", lambda t: F.struct(t.alias("term"), F.lit(0).cast("bigint").alias("dl"))))))
+    counted = entries.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("dl").alias("total"))
+    totals = counted.where(F.col("term").isNull()).select("term", F.lit(None).cast("string").alias("stem"),
+                                                          "n", "total")
+    vocab = counted.where(F.col("term").isNotNull()).select("term")
+    forms = term_map(vocab, analyzer).where(F.col("stem").isin(list(terms)))
+    rows = totals.unionByName(forms.select("term", "stem", F.lit(None).cast("bigint").alias("n"),
+                                           F.lit(None).cast("bigint").alias("total"))).limit(max_forms + 2).collect()
+    head = [r for r in rows if r["term"] is None]
+    n = int(head[0]["n"]) if head else 0
+    avgdl = float(head[0]["total"]) / n if n else 0.0
+    mapping = {r["term"]: r["stem"] for r in rows if r["term"] is not None}
+    return n, avgdl, (mapping if len(mapping) <= max_forms else None)
+
+
+def postings_of_forms(docs: DataFrame, mapping: dict, field: str = "keywordtext",
+                      analyzer: Analyzer = PLAIN) -> DataFrame:
+    """(id, dl, term, tf) for documents holding one of the mapped surface forms, in one pass."""
+    if not mapping:
+        return docs.select("id", F.lit(0).cast("bigint").alias("dl"), F.lit("").alias("term"),
+                           F.lit(0).cast("bigint").alias("tf")).where(F.lit(False))
+    surface = sorted(mapping)
+    lookup = F.create_map(*[F.lit(x) for k in surface for x in (k, mapping[k])])
+    arrays = docs.select("id", token_array(_field_text(docs, field, analyzer)).alias("toks"))
+    hits = arrays.select("id", F.size("toks").cast("bigint").alias("dl"),
+                         F.filter("toks", lambda t: t.isin(surface)).alias("hit"))
+    tokens = hits.where(F.size("hit") > 0).select("id", "dl", F.explode("hit").alias("form"))
+    return (tokens.select("id", "dl", F.element_at(lookup, F.col("form")).alias("term"))
+            .groupBy("id", "dl", "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
 def corpus_size(docs: DataFrame, field: str = "keywordtext", analyzer: Analyzer = PLAIN):
     """(N, avgdl) of a document set, computed as one small aggregate."""
     row = doc_lengths(docs, field, analyzer).agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
@@ -98,7 +152,17 @@ def relevance(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Anal
     N, avgdl and df come from ``docs`` itself; pass ``stats=(N, avgdl)`` to reuse
     numbers already computed for the same set.
     """
-    matches = matching_postings(docs, terms, field, analyzer)
+    if stats is None and not isinstance(terms, DataFrame) and _plain_vocabulary(analyzer):
+        # Statistics and the query's surface forms come from one pass, scoring from a second.
+        terms = sorted(set(terms))
+        if not terms:
+            return docs.select("id", F.lit(0).cast("bigint").alias("weight")).where(F.lit(False))
+        n, avgdl, mapping = scan_forms(docs, terms, field, analyzer)
+        stats = (n, avgdl)
+        matches = (postings_of_forms(docs, mapping, field, analyzer) if mapping is not None
+                   else matching_postings(docs, terms, field, analyzer))
+    else:
+        matches = matching_postings(docs, terms, field, analyzer)
     n, avgdl = stats if stats is not None else corpus_size(docs, field, analyzer)
     if n == 0:
         return matches.select("id", F.lit(0).cast("bigint").alias("weight")).where(F.lit(False))
@@ -106,6 +170,11 @@ def relevance(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Anal
     return w.groupBy("id").agg(F.sum("w").cast("bigint").alias("weight"))
 
 
+def _plain_vocabulary(analyzer: Analyzer) -> bool:
+    """True when an index term depends only on its surface form (no stopwords or word forms)."""
+    return analyzer.stopwords is None and not analyzer.wordforms
+
+
 def group_key(groupid="groupid", contenttypeid="contenttypeid", fold_blog_comments: bool = True) -> Column:
     """``groupid * 64 + type``; blog comments group under their entry's type."""
     t = F.col(contenttypeid)

@@ -17,7 +17,7 @@ from threadsieve import constants as C
 from threadsieve.operators import filters as flt
 from threadsieve.operators.analysis import PLAIN, Analyzer, query_terms
 from threadsieve.operators.matching import is_blank
-from threadsieve.operators.ranking import (collapse_groups, corpus_size, global_rank, group_key, relevance,
+from threadsieve.operators.ranking import (collapse_groups, global_rank, group_key, relevance,
                                            site_limit, sort_order, term_weights, top_k)
 
 
@@ -112,8 +112,7 @@ def _scored(docs: DataFrame, criteria: Criteria, analyzer: Analyzer, index: Inde
         hits = _index_hits(index, terms, field, flt.content_type_ids(criteria.types), criteria.visible_only)
         return base.join(hits, "id")
     # Statistics come from every document of the searched types, before other filters.
-    stats = corpus_size(docs, field, analyzer)
-    hits = relevance(docs, terms, field, analyzer, stats=stats)
+    hits = relevance(docs, terms, field, analyzer)
     return base.join(hits, "id")
 
 
