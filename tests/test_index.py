@@ -82,7 +82,7 @@ def test_refresh_replay_writes_nothing_new(spark, tiny, tmp_path):
     v1, a = ix.refresh_delta(tables, tables.changelog, root)
     v2, b = ix.refresh_delta(tables, tables.changelog, root)
     assert v1 == v2 and rows(a) == rows(b)
-    assert pub.list_children(spark, root + "/delta") == ["_active", "v=" + v1]
+    assert pub.committed_versions(spark, root, "delta") == [v1]
 
 
 def test_published_postings_are_sorted_by_term(spark, tiny):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadsieve.functions.text import QUERY_OPERATOR_CHARS
 from threadsieve.operators.analysis import PLAIN, Analyzer, query_terms
-from threadsieve.operators.ranking import matching_postings
+from threadsieve.operators.ranking import query_postings
 
 
 def is_blank(text) -> bool:
@@ -27,7 +27,7 @@ def is_blank(text) -> bool:
 
 def matched_ids(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:
     """Distinct ids of documents whose ``field`` holds one of ``terms``."""
-    return matching_postings(docs, terms, field, analyzer).select("id").distinct()
+    return query_postings(docs, terms, field, analyzer)[0].select("id").distinct()
 
 
 def match_any(docs: DataFrame, text, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:

@@ -123,6 +123,24 @@ def postings_of_forms(docs: DataFrame, mapping: dict, field: str = "keywordtext"
             .groupBy("id", "dl", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
+def query_postings(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Analyzer = PLAIN):
+    """(matches, stats): ``matching_postings`` and, when it came for free, (N, mean length).
+
+    With a plain vocabulary and a list of terms, one pass yields the statistics
+    and the query's surface forms and a second finds the postings; otherwise
+    the stemmed vocabulary is joined and stats is None.
+    """
+    if isinstance(terms, DataFrame) or not _plain_vocabulary(analyzer):
+        return matching_postings(docs, terms, field, analyzer), None
+    terms = sorted(set(terms))
+    if not terms:
+        return matching_postings(docs, terms, field, analyzer), None
+    n, avgdl, mapping = scan_forms(docs, terms, field, analyzer)
+    matches = (postings_of_forms(docs, mapping, field, analyzer) if mapping is not None
+               else matching_postings(docs, terms, field, analyzer))
+    return matches, (n, avgdl)
+
+
 def corpus_size(docs: DataFrame, field: str = "keywordtext", analyzer: Analyzer = PLAIN):
     """(N, avgdl) of a document set, computed as one small aggregate."""
     row = doc_lengths(docs, field, analyzer).agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
@@ -152,17 +170,8 @@ def relevance(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Anal
     N, avgdl and df come from ``docs`` itself; pass ``stats=(N, avgdl)`` to reuse
     numbers already computed for the same set.
     """
-    if stats is None and not isinstance(terms, DataFrame) and _plain_vocabulary(analyzer):
-        # Statistics and the query's surface forms come from one pass, scoring from a second.
-        terms = sorted(set(terms))
-        if not terms:
-            return docs.select("id", F.lit(0).cast("bigint").alias("weight")).where(F.lit(False))
-        n, avgdl, mapping = scan_forms(docs, terms, field, analyzer)
-        stats = (n, avgdl)
-        matches = (postings_of_forms(docs, mapping, field, analyzer) if mapping is not None
-                   else matching_postings(docs, terms, field, analyzer))
-    else:
-        matches = matching_postings(docs, terms, field, analyzer)
+    matches, found = query_postings(docs, terms, field, analyzer)
+    stats = stats or found
     n, avgdl = stats if stats is not None else corpus_size(docs, field, analyzer)
     if n == 0:
         return matches.select("id", F.lit(0).cast("bigint").alias("weight")).where(F.lit(False))

@@ -94,7 +94,7 @@ def rebuild_main(tables, root: str, analyzer: Analyzer = PLAIN, activate: bool =
     written = pub.read_version(spark, root, "main", version)
     marks = ch.high_water_mark(written.select("contenttypeid", "primaryid"))
     marks_path = pub.version_path(root, "main", version) + "/marks"
-    if not pub.path_exists(spark, marks_path + "/_SUCCESS"):
+    if not pub.has_output(spark, marks_path, "parquet"):
         marks.withColumn("cutoff", F.lit(cutoff).cast("bigint")).write.mode("overwrite").parquet(marks_path)
     if activate:
         pub.activate_version(spark, root, "main", version)

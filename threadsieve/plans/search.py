@@ -173,13 +173,13 @@ def sorted_hits(hits: DataFrame, sort: str = "title", direction: str = "asc") ->
 
 def keyword_stats(docs: DataFrame, text: str, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:
     """Documents and hits per query term (terms no document holds included) and the total matches."""
-    from threadsieve.operators.ranking import matching_postings
+    from threadsieve.operators.ranking import query_postings
 
     spark = docs.sparkSession
     terms = [] if text is None else query_terms(spark, text, analyzer)
     if not terms:
         return spark.createDataFrame([], "term string, docs bigint, hits bigint, total bigint")
-    m = matching_postings(docs, terms, field, analyzer)
+    m = query_postings(docs, terms, field, analyzer)[0]
     per_term = m.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("docs"),
                                      F.sum("tf").cast("bigint").alias("hits"))
     total = m.select("id").distinct().count()

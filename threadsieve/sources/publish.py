@@ -16,29 +16,34 @@ a version that is already committed does nothing, which makes replays safe.
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def has_output(spark: SparkSession, path: str, fmt: str = "text") -> bool:
+    """True when ``path`` holds the finished output of a write.
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    A write that failed part-way leaves only its ``_temporary`` folder, which
+    readers skip, so an unfinished write reads as empty.
+    """
+    try:
+        return bool(spark.read.format(fmt).load(path).limit(1).collect())
+    except AnalysisException:
+        return False
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+def _versions_under(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the ``v=<version>`` folders matched by ``pattern`` that hold finished marker files."""
+    try:
+        files = spark.read.text(pattern).select(F.col("_metadata.file_path").alias("p")).distinct().collect()
+    except AnalysisException:
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted({m.group(1) for m in (re.search(r"/v=([^/]+)/", r["p"]) for r in files) if m})
 
 
 def new_version() -> str:
@@ -51,7 +56,12 @@ def version_path(root: str, kind: str, version: str) -> str:
 
 
 def is_committed(spark: SparkSession, root: str, kind: str, version: str) -> bool:
-    return path_exists(spark, version_path(root, kind, version) + "/_commit/_SUCCESS")
+    return has_output(spark, version_path(root, kind, version) + "/_commit")
+
+
+def committed_versions(spark: SparkSession, root: str, kind: str) -> list[str]:
+    """Every version of ``kind`` whose commit marker is complete, oldest name first."""
+    return _versions_under(spark, f"{root.rstrip('/')}/{kind}/v=*/_commit")
 
 
 def _write_marker(spark: SparkSession, path: str, info: dict) -> None:
@@ -95,16 +105,14 @@ def activate_version(spark: SparkSession, root: str, kind: str, version: str) ->
     if not is_committed(spark, root, kind, version):
         raise RuntimeError(f"version {version} of {kind} is not committed")
     marker = f"{root.rstrip('/')}/{kind}/_active/v={version}"
-    if not path_exists(spark, marker + "/_SUCCESS"):
+    if not has_output(spark, marker):
         _write_marker(spark, marker, {"version": version})
 
 
 def active_version(spark: SparkSession, root: str, kind: str = "main") -> str | None:
     """The highest activated, committed version, or None."""
-    names = list_children(spark, f"{root.rstrip('/')}/{kind}/_active")
-    versions = [n[2:] for n in names if n.startswith("v=")]
-    for v in sorted(versions, reverse=True):
-        if path_exists(spark, f"{root.rstrip('/')}/{kind}/_active/v={v}/_SUCCESS") and is_committed(spark, root, kind, v):
+    for v in reversed(_versions_under(spark, f"{root.rstrip('/')}/{kind}/_active/v=*")):
+        if is_committed(spark, root, kind, v):
             return v
     return None
 
