@@ -134,3 +134,23 @@ def test_similar_threads_all_exact_at_any_depth(spark, sf001, posts, titles, dep
         by_thread.setdefault(r.threadid, []).append((r.rank, r.groupid, r.weight))
     for tid, title in threads.items():
         assert sorted(by_thread.get(tid, [])) == _similar_brute(docs, titles, title, tid), tid
+
+
+def test_ranking_on_odd_rows(spark, odd):
+    """Relevance, the collapse and every thread's similar threads on data with NULLs and repeated rows."""
+    docs = {r.id: r for r in jobs.post_documents(spark, odd).select(
+        "id", "groupid", "isfirst", "taglist", "groupvisible", "groupopen", "groupdateline").collect()}
+    tokens = jobs.tokenize_posts(spark, odd).collect()
+    body, titles = Corpus(docs, tokens, "keywordtext"), Corpus(docs, tokens, "grouptitle")
+    text = "license thing nicht"
+    got = {r.id: r.weight for r in jobs.post_relevance(spark, odd, text=text).collect()}
+    assert got == body.bm25(query_terms(text))
+    best = best_per_group(got, {i: d.groupid for i, d in docs.items()})
+    collapsed = {r.gkey: (r.id, r.weight) for r in jobs.best_hit_per_thread(spark, odd, text=text).collect()}
+    assert collapsed == {g * 64 + 1: v for g, v in best.items()}
+    table = spark.read.parquet(odd + "/thread.parquet")
+    by_thread = {}
+    for r in jobs.similar_threads_for_all(spark, odd).collect():
+        by_thread.setdefault(r.threadid, []).append((r.rank, r.groupid, r.weight))
+    for r in table.collect():
+        assert sorted(by_thread.get(r.threadid, [])) == _similar_brute(docs, titles, r.title, r.threadid)
