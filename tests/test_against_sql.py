@@ -1,4 +1,4 @@
-"""Every job that has reference SQL agrees with it, on regular and on odd data.
+"""Every job that has expected-result SQL agrees with it, on regular and on odd data.
 
 The odd tables hold NULLs, repeated rows and repeated keys.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, RE2 patterns) for the clean-up rules."""
+"""Expected-result SQL (DuckDB dialect, RE2 patterns) for the clean-up rules."""
 
 _BODIES = "(SELECT DISTINCT ON (postid) postid, lower(pagetext) AS text FROM post)"
 

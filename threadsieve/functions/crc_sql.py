@@ -1,4 +1,4 @@
-"""CRC-32 written as a DuckDB SQL expression, for reference queries on engines without a crc32 function.
+"""CRC-32 written as a DuckDB SQL expression, for expected-result queries on engines without a crc32 function.
 
 The expression folds the UTF-8 bytes of a string with the reflected zip
 polynomial 0xEDB88320, eight shift-and-xor steps per byte.

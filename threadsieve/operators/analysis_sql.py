@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for tokenising, field lengths and stopwords (no stemming)."""
+"""Expected-result SQL (DuckDB dialect) for tokenising, field lengths and stopwords (no stemming)."""
 
 from threadsieve.functions.cleaning_sql import clean_sql
 from threadsieve.operators.documents_sql import POST_DOCUMENTS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for change capture, the delta and the kill list (cutoff 0)."""
+"""Expected-result SQL (DuckDB dialect) for change capture, the delta and the kill list (cutoff 0)."""
 
 from threadsieve.operators.documents_sql import POST_DOCUMENTS, SEARCHABLE_DOCUMENTS, FORUM_DOCUMENTS
 

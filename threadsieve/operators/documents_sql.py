@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the document builders, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the document builders, used to test them.
 
 Each constant is a query over the source tables registered as views under
 their own names, returning the same columns as the Spark builder.

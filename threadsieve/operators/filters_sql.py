@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the attribute filters over post documents, default parameters."""
+"""Expected-result SQL (DuckDB dialect) for the attribute filters over post documents, default parameters."""
 
 from threadsieve.operators.documents_sql import POST_DOCUMENTS, SEARCHABLE_DOCUMENTS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the searches that need no stemming."""
+"""Expected-result SQL (DuckDB dialect) for the searches that need no stemming."""
 
 from threadsieve.operators.documents_sql import POST_DOCUMENTS
 
