@@ -23,6 +23,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def has_output(spark: SparkSession, path: str, fmt: str = "text") -> bool:
@@ -83,18 +84,23 @@ def publish_index(docs: DataFrame, postings: DataFrame | None, root: str, kind:
     version = version or new_version()
     base = version_path(root, kind, version)
     if not is_committed(spark, root, kind, version):
+        # Each part's schema goes into the commit marker, so an empty part reads back as an empty table.
+        schemas = {"documents": docs.schema.json()}
         docs.write.mode("overwrite").partitionBy("contenttypeid").parquet(base + "/documents")
         if derive is not None:
-            postings, derived = derive(spark.read.parquet(base + "/documents"))
+            postings, derived = derive(spark.read.schema(docs.schema).parquet(base + "/documents"))
             parts = dict(parts or {}, **derived)
         if postings is not None:
+            schemas["postings"] = postings.schema.json()
             (postings.repartition("contenttypeid", "term").sortWithinPartitions("term")
              .write.mode("overwrite").partitionBy("contenttypeid").parquet(base + "/postings"))
         if kill is not None:
+            schemas["killlist"] = kill.schema.json()
             kill.write.mode("overwrite").parquet(base + "/killlist")
         for name, part in sorted((parts or {}).items()):
+            schemas[name] = part.schema.json()
             part.write.mode("overwrite").parquet(f"{base}/{name}")
-        _write_marker(spark, base + "/_commit", dict(info or {}, version=version, kind=kind))
+        _write_marker(spark, base + "/_commit", dict(info or {}, version=version, kind=kind, schemas=schemas))
     if activate:
         activate_version(spark, root, kind, version)
     return version
@@ -123,7 +129,10 @@ def commit_info(spark: SparkSession, root: str, kind: str, version: str) -> dict
 
 
 def read_version(spark: SparkSession, root: str, kind: str, version: str, part: str = "documents") -> DataFrame:
-    return spark.read.parquet(version_path(root, kind, version) + "/" + part)
+    """One part of a committed version, read with the schema it was written with."""
+    schema = commit_info(spark, root, kind, version).get("schemas", {}).get(part)
+    reader = spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else spark.read
+    return reader.parquet(version_path(root, kind, version) + "/" + part)
 
 
 def read_active(spark: SparkSession, root: str, kind: str = "main", part: str = "documents") -> DataFrame | None:
