@@ -207,7 +207,12 @@ def sorted_hits(hits: DataFrame, sort: str = "title", direction: str = "asc") ->
 
 
 def keyword_stats(docs: DataFrame, text: str, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:
-    """Documents and hits per query term (terms no document holds included) and the total matches."""
+    """Documents and hits per query term (terms no document holds included) and the total matches.
+
+    One rollup over the matched postings gives each term's counts and, in its
+    grand-total row, the number of distinct documents holding any term; the
+    result has one row per query term plus one, so it is read back whole.
+    """
     from threadsieve.operators.ranking import query_postings
 
     spark = docs.sparkSession
@@ -215,11 +220,9 @@ def keyword_stats(docs: DataFrame, text: str, field: str = "keywordtext", analyz
     if not terms:
         return spark.createDataFrame([], "term string, docs bigint, hits bigint, total bigint")
     m = query_postings(docs, terms, field, analyzer)[0]
-    per_term = m.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("docs"),
-                                     F.sum("tf").cast("bigint").alias("hits"))
-    total = m.select("id").distinct().count()
-    all_terms = spark.createDataFrame([(t,) for t in terms], "term string")
-    out = all_terms.join(per_term, "term", "left")
-    return out.select("term", F.coalesce("docs", F.lit(0)).cast("bigint").alias("docs"),
-                      F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-                      F.lit(total).cast("bigint").alias("total"))
+    rolled = m.rollup("term").agg(F.count_distinct("id").alias("docs"), F.sum("tf").alias("hits"),
+                                  F.grouping("term").alias("g")).collect()
+    total = next((int(r["docs"]) for r in rolled if r["g"] == 1), 0)
+    per_term = {r["term"]: (int(r["docs"]), int(r["hits"])) for r in rolled if r["g"] == 0}
+    return spark.createDataFrame([(t, *per_term.get(t, (0, 0)), total) for t in terms],
+                                 "term string, docs bigint, hits bigint, total bigint")
