@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,10 +30,18 @@ def build_session(master: str = "local[*]", app: str = "threadsieve", shuffle_pa
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; it must be set."""
+    """The shared folder the cluster names for checkpoints.
+
+    On a cluster it must be set.  A single-machine (``local``) session without
+    one gets a fresh folder of its own, recorded in the session, since every
+    task there shares the machine's disk.
+    """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and index output")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and index output")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="threadsieve-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
@@ -41,7 +50,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
     return checkpoint_dir(spark)
 
 
