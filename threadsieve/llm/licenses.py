@@ -21,15 +21,29 @@ SPELLINGS = {
     "merchantibility": "merchantability", "non commercial": "noncommercial", "non infringement": "noninfringement",
     "organisation": "organization", "sub license": "sublicense", "utilisation": "utilization", "v 2 0": "version 2 0",
 }
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|\x{A9})(?:[\x20\t]*(?:\(c\)|\x{A9}|[0-9])|[\x20\t]*$).*$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|\x{A9})(?:[\x20\t]*(?:\(c\)|\x{A9}|[0-9])|[\x20\t]*$).*$"
+                   r"|^[^\p{L}\p{N}\n]*all rights reserved\W*$")
 
 
-def canonical(text: Column) -> Column:
-    """Canonical wording of a text; empty if it has no letters or digits."""
-    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def _respell(plain: Column) -> Column:
+    """One spelling for each word; words stand between single spaces."""
     for spelling, one in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {one} "))
-    return F.trim(F.regexp_replace(plain, "\x20+", " "))
+    return plain
+
+
+def canonical_lines(text: Column) -> Column:
+    """Canonical wording of each line; lines without letters and digits stay as empty strings."""
+    small = F.lower(text)
+    stated = small.contains("copyright") | small.contains("(c)") | small.contains("\u00a9") | small.contains("all rights reserved")
+    kept = F.when(stated, F.regexp_replace(small, _COPYRIGHT_LINE, "")).otherwise(small)
+    plain = F.replace(F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
+    return F.transform(F.split(_respell(F.concat(F.lit(" "), plain, F.lit(" "))), "\n"), lambda line: F.trim(line))
+
+
+def canonical_text(lines: Column) -> Column:
+    """Canonical wording of a whole text from that of its lines; words may be spelled across a line's end."""
+    return F.trim(_respell(F.concat(F.lit(" "), F.array_join(F.array_remove(lines, ""), " "), F.lit(" "))))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -51,11 +65,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id_column: st
     same canonical wording, the first name in order stands for both.
     """
     known = known if known is not None else known_licenses(docs.sparkSession)
-    digests = (known.select("license", canonical(F.col("text")).alias("wording")).where("wording <> ''")
+    digests = (known.select("license", canonical_text(canonical_lines(F.col("text"))).alias("wording")).where("wording <> ''")
                .groupBy(F.sha2("wording", 256).alias("digest")).agg(F.min("license").alias("license")))
-    text = F.col(text_column)
-    parts = docs.where(text.isNotNull()).select(F.col(id_column).alias("doc_id"), F.posexplode(
-        F.when(text.contains("\n"), F.concat(F.array(text), F.split(text, "\n"))).otherwise(F.array(text))).alias("line", "part"))
-    worded = parts.select("doc_id", "line", canonical(F.col("part")).alias("wording")).where("wording <> ''")
+    worded = (docs.select(F.col(id_column).alias("doc_id"), canonical_lines(F.col(text_column)).alias("lines"))
+              .select("doc_id", F.posexplode(F.when(F.size("lines") > 1, F.concat(F.array(canonical_text(F.col("lines"))), F.col("lines")))
+                                             .otherwise(F.col("lines"))).alias("line", "wording")).where("wording <> ''"))
     return (worded.select("doc_id", "line", F.sha2("wording", 256).alias("digest")).join(digests, "digest")
             .select("doc_id", "license", F.when(F.col("line") == 0, "text").otherwise("line").alias("scope"), "line"))
