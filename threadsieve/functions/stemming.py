@@ -259,6 +259,17 @@ def stem_series(terms):
     return terms.map(stem_word)
 
 
+def stem_arrays(arrays):
+    """Stem a pandas Series of token arrays; each distinct token is stemmed once."""
+    known = {}
+
+    def stem(token):
+        if token not in known:
+            known[token] = stem_word(token)
+        return known[token]
+    return arrays.map(lambda tokens: None if tokens is None else [stem(t) for t in tokens])
+
+
 def stem_word(token: str) -> str:
     """Stem a lower-case token: Porter for a-z words, Russian for а-я words, of 4+ characters."""
     if token is None:

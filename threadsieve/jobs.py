@@ -154,7 +154,7 @@ def forum_documents(spark, folder):
 # A member directory as documents: the name is the title, the member's counters are attributes.
 MEMBER_SPEC = dc.DocumentSpec(
     primaryid="userid", contenttypeid=12,
-    fields={"grouptitle": "username", "keywordtext": "concat_ws(' ', username, email)"},
+    fields={"grouptitle": "username", "keywordtext": "username"},
     attributes={"groupid": ("userid", "bigint"), "userid": ("userid", "bigint"), "dateline": ("joindate", "bigint"),
                 "groupdateline": ("joindate", "bigint"), "replycount": ("posts", "bigint"),
                 "visible": ("1", "bigint"), "deleted": ("false", "boolean"), "isfirst": ("true", "boolean"),
@@ -369,9 +369,9 @@ def search_live_index(spark, folder, text="router firmware"):
     root = output_root(spark, folder)
     if pub.active_version(spark, root, "main") is None:
         ix.rebuild_main(_tables(spark, folder), root)
-    cutoff = pub.commit_info(spark, root, "main", pub.active_version(spark, root, "main"))["cutoff"]
+    cutoff, marks = ix.active_main_state(spark, root)
     t = _tables(spark, folder)
-    ix.refresh_delta(t, t.changelog, root, cutoff=cutoff)
+    ix.refresh_delta(t, t.changelog, root, cutoff=cutoff, marks=marks)
     res = se.search(None, se.Criteria(text=text), index=se.open_live_index(spark, root))
     return res.select("rank", "id", "contenttypeid", "groupid", "weight")
 

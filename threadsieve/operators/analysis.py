@@ -15,11 +15,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from threadsieve.constants import TEXT_FIELDS
 from threadsieve.functions.cleaning import DEFAULT_RULES, CleaningRules
-from threadsieve.functions.stemming import stem_series
+from threadsieve.functions.stemming import stem_arrays, stem_series
 from threadsieve.functions.text import exceptions_expression, normalize_query, token_array
 
 # Dictionaries shipped as defaults of the analyser's optional steps.
@@ -33,6 +33,8 @@ DEFAULT_WORDFORMS = {"routers": "router", "drivers": "driver", "fixed": "fix", "
 # distinct (or infers it across a join), which would stem every token instead
 # of every distinct term.
 stem_udf = F.pandas_udf(stem_series, StringType()).asNondeterministic()
+# Whole token arrays, each distinct word of a batch stemmed once.
+stem_tokens = F.pandas_udf(stem_arrays, ArrayType(StringType())).asNondeterministic()
 
 
 @dataclass(frozen=True)
@@ -139,11 +141,24 @@ def apply_wordforms(tokens: DataFrame, wordforms=DEFAULT_WORDFORMS, stem: bool =
             .select("id", "field", "pos", F.col("stem").alias("term"), "mapped"))
 
 
+def _stemmed_in_place(arrays: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """One row per token of ``toks`` with its position and stem, stopwords dropped, other columns kept.
+
+    The arrays are stemmed where they are, so no token is shuffled or joined.
+    """
+    keep = [c for c in arrays.columns if c != "toks"]
+    pairs = arrays.withColumn("stems", stem_tokens("toks")).select(*keep, F.posexplode(F.arrays_zip("toks", "stems")).alias("p", "t"))
+    tokens = pairs.select(*keep, (F.col("p") + 1).cast("int").alias("pos"), F.col("t.toks").alias("term"), F.col("t.stems").alias("stem"))
+    return remove_stopwords(tokens, analyzer.stopwords).withColumn("term", F.col("stem")).drop("stem")
+
+
 def index_tokens(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
     """Tokens after every analyser step: (id, field, pos, term) with index terms."""
-    tokens = tokenize(docs, analyzer)
-    tokens = remove_stopwords(tokens, analyzer.stopwords)
-    if not analyzer.stem and not analyzer.wordforms:
+    if analyzer.stem and not analyzer.wordforms:
+        arrays = field_text(docs, analyzer).select("id", "field", token_array("text").alias("toks"))
+        return _stemmed_in_place(arrays, analyzer).select("id", "field", "pos", "term")
+    tokens = remove_stopwords(tokenize(docs, analyzer), analyzer.stopwords)
+    if not analyzer.wordforms:
         return tokens
     m = term_map(tokens, analyzer)
     return tokens.join(m, "term").select("id", "field", "pos", F.col("stem").alias("term"))
@@ -170,12 +185,15 @@ def index_postings(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
     search reads only the postings of its terms and needs no join for scoring.
     """
     arrays = field_arrays(docs, analyzer, INDEX_CARRY)
-    tokens = arrays.select("id", *INDEX_CARRY, "field", "dl",
-                           F.posexplode("toks").alias("p", "term")).withColumn("pos", (F.col("p") + 1).cast("int"))
-    tokens = remove_stopwords(tokens, analyzer.stopwords)
-    if analyzer.stem or analyzer.wordforms:
-        m = term_map(tokens.select("term"), analyzer)
-        tokens = tokens.join(m.select("term", "stem"), "term").withColumn("term", F.col("stem"))
+    if analyzer.stem and not analyzer.wordforms:
+        tokens = _stemmed_in_place(arrays, analyzer)
+    else:
+        tokens = arrays.select("id", *INDEX_CARRY, "field", "dl",
+                               F.posexplode("toks").alias("p", "term")).withColumn("pos", (F.col("p") + 1).cast("int"))
+        tokens = remove_stopwords(tokens, analyzer.stopwords)
+        if analyzer.wordforms:
+            m = term_map(tokens.select("term"), analyzer)
+            tokens = tokens.join(m.select("term", "stem"), "term").withColumn("term", F.col("stem"))
     grouped = tokens.groupBy("id", *INDEX_CARRY, "field", "dl", "term").agg(
         F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions"))
     return grouped.select("id", F.col("contenttypeid").cast("bigint"), F.col("visible").cast("bigint"), "field", "dl",

@@ -43,9 +43,17 @@ def _typed(df: DataFrame, columns) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key; the source's repeated rows are identical copies, so any copy serves."""
-    return df.dropDuplicates([key])
+#: Post columns that searches filter on; copies of a post agree in them.
+POST_KEYS = ("postid", "threadid", "parentid", "userid", "dateline", "visible")
+
+
+def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
+    """One row per key; the source's repeated rows are identical copies, so any copy serves.
+
+    Further columns may be named as keys: that changes no result, and filters on
+    them then reach the scan.
+    """
+    return df.dropDuplicates(list(keys))
 
 
 def tag_list(tagcontent: DataFrame, contenttypeid: int | None = None) -> DataFrame:
@@ -99,7 +107,7 @@ def thread_attributes(thread: DataFrame, tagcontent: DataFrame) -> DataFrame:
 
 def docs_post(post: DataFrame, thread: DataFrame, tagcontent: DataFrame) -> DataFrame:
     """Posts with their thread's attributes and tags; posts without a thread drop out."""
-    p = distinct_by(post, "postid").select(
+    p = distinct_by(post, *POST_KEYS).select(
         "postid", "threadid", "parentid", "userid", "username", "title", "pagetext", "dateline", "visible")
     t = thread_attributes(thread, tagcontent).select(
         "threadid", "forumid", F.col("title").alias("t_title"), "prefixid", "postuserid", "postusername",
@@ -247,7 +255,7 @@ def docs_social_group(socialgroup: DataFrame, forumuser: DataFrame) -> DataFrame
 
 def docs_visitor_message(visitormessage: DataFrame) -> DataFrame:
     """Profile messages, each its own group; the profile owner is not indexed."""
-    v = distinct_by(visitormessage, "vmid")
+    v = visitormessage
     return _typed(v.select(
         pack_key("vmid", C.VISITOR_MESSAGE).alias("id"),
         F.lit(C.VISITOR_MESSAGE).alias("contenttypeid"),

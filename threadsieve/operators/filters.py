@@ -48,8 +48,8 @@ def equals(column: str, values) -> Column:
     if not vals:
         return F.lit(False)
     if len(vals) == 1:
-        return F.coalesce(F.col(column) == F.lit(vals[0]), F.lit(False))
-    return F.coalesce(F.col(column).isin(vals), F.lit(False))
+        return F.col(column) == F.lit(vals[0])
+    return F.col(column).isin(vals)
 
 
 def not_equals(column: str, values) -> Column:
@@ -68,7 +68,7 @@ def in_range(column: str, lo=None, hi=None) -> Column:
         cond = cond & (c <= F.lit(hi))
     if lo is None and hi is None:
         return F.lit(True)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_equals(docs: DataFrame, column: str, values) -> DataFrame:
@@ -127,14 +127,17 @@ def filter_live(docs: DataFrame, visible_only: bool = False) -> DataFrame:
     return docs.where(F.coalesce(cond, F.lit(False)))
 
 
-def exclude_unsearchable(docs: DataFrame, forum: DataFrame, excluded=(7,), bit: int = C.INDEX_POSTS_BIT,
+def exclude_unsearchable(docs: DataFrame, forum: DataFrame, excluded=(), bit: int = C.INDEX_POSTS_BIT,
                          forum_chosen: bool = False) -> DataFrame:
-    """Without a chosen forum, drop excluded forums and forums lacking the index-posts option."""
+    """Without a chosen forum, drop posts of excluded forums and of forums lacking the index-posts option.
+
+    Only posts are in forums; documents of other types stay.
+    """
     if forum_chosen:
         return docs
     unsearchable = (forum.where(F.col("options").bitwiseAND(F.lit(bit)) == 0)
                     .select(F.col("forumid").cast("bigint").alias("_forum")))
-    d = docs.withColumn("_forum", unpack_id("groupparentid"))
+    d = docs.withColumn("_forum", F.when(F.col("contenttypeid") == C.POST, unpack_id("groupparentid")))
     d = d.where(not_equals("_forum", list(excluded)))
     return d.join(unsearchable, "_forum", "left_anti").drop("_forum")
 

@@ -27,7 +27,7 @@ def is_blank(text) -> bool:
 
 def matched_ids(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:
     """Distinct ids of documents whose ``field`` holds one of ``terms``."""
-    return query_postings(docs, terms, field, analyzer)[0].select("id").distinct()
+    return query_postings(docs, terms, field, analyzer).select("id").distinct()
 
 
 def match_any(docs: DataFrame, text, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:
@@ -65,7 +65,6 @@ def match_all_fields(docs: DataFrame, text, analyzer: Analyzer = PLAIN, fields=(
     for f in fields:
         m = matched_ids(docs, terms, f, analyzer)
         ids = m if ids is None else ids.unionByName(m)
-    numeric = sorted({int(t) for t in terms if t.isdigit() and len(t) < 19})
-    tag_hits = docs.where(F.exists("taglist", lambda x: x.isin(numeric)) if numeric else F.lit(False)).select("id")
+    tag_hits = docs.where(F.exists("taglist", lambda tag: tag.cast("string").isin(terms))).select("id")
     ids = ids.unionByName(tag_hits).distinct()
     return docs.join(ids, "id", "left_semi")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from threadsieve import constants as C
 from threadsieve.functions.text import token_array
-from threadsieve.operators.analysis import PLAIN, Analyzer, remove_stopwords, term_map
+from threadsieve.operators.analysis import PLAIN, Analyzer, remove_stopwords, stem_tokens, term_map
+from threadsieve.session import checkpointed
 
 K1 = 1.2
 B = 0.75
@@ -71,74 +72,27 @@ def matching_postings(docs: DataFrame, terms, field: str = "keywordtext", analyz
     return tokens.groupBy("id", "dl", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-# Largest number of surface forms a query's terms may expand to before scoring
-# falls back to joining the stemmed vocabulary instead of a literal set.
-MAX_QUERY_FORMS = 10_000
+def _stemmed_postings(docs: DataFrame, terms: list, field: str, analyzer: Analyzer) -> DataFrame:
+    """(id, dl, term, tf) with each document's tokens stemmed in place.
 
-
-def scan_forms(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Analyzer = PLAIN,
-               max_forms: int = MAX_QUERY_FORMS):
-    """One pass over the field: (N, mean length, {surface form: index term}) for a list of query terms.
-
-    The pass counts every document and sums its length, and gathers the
-    distinct words that could stem to a query term (stems keep a word's first
-    character); only those are stemmed, once each.  The forms come back to the
-    driver only when there are at most ``max_forms`` of them; otherwise the
-    mapping is None and callers join the vocabulary instead.
+    Stems keep a word's first character, so only tokens that share one with a
+    query term are stemmed; nothing is joined or collected.
     """
     firsts = sorted({t[0] for t in terms})
-    arrays = docs.select(token_array(_field_text(docs, field, analyzer)).alias("toks"))
-    per_doc = arrays.select(F.size("toks").cast("bigint").alias("dl"), F.array_distinct(
-        F.filter("toks", lambda t: F.substring(t, 1, 1).isin(firsts))).alias("cand"))
-    entries = per_doc.select(F.inline(F.concat(
-        F.array(F.struct(F.lit(None).cast("string").alias("term"), F.col("dl").alias("dl"))),
-        F.transform("cand", lambda t: F.struct(t.alias("term"), F.lit(0).cast("bigint").alias("dl"))))))
-    counted = entries.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("dl").alias("total"))
-    totals = counted.where(F.col("term").isNull()).select("term", F.lit(None).cast("string").alias("stem"),
-                                                          "n", "total")
-    vocab = counted.where(F.col("term").isNotNull()).select("term")
-    forms = term_map(vocab, analyzer).where(F.col("stem").isin(list(terms)))
-    rows = totals.unionByName(forms.select("term", "stem", F.lit(None).cast("bigint").alias("n"),
-                                           F.lit(None).cast("bigint").alias("total"))).limit(max_forms + 2).collect()
-    head = [r for r in rows if r["term"] is None]
-    n = int(head[0]["n"]) if head else 0
-    avgdl = float(head[0]["total"]) / n if n else 0.0
-    mapping = {r["term"]: r["stem"] for r in rows if r["term"] is not None}
-    return n, avgdl, (mapping if len(mapping) <= max_forms else None)
-
-
-def postings_of_forms(docs: DataFrame, mapping: dict, field: str = "keywordtext",
-                      analyzer: Analyzer = PLAIN) -> DataFrame:
-    """(id, dl, term, tf) for documents holding one of the mapped surface forms, in one pass."""
-    if not mapping:
-        return docs.select("id", F.lit(0).cast("bigint").alias("dl"), F.lit("").alias("term"),
-                           F.lit(0).cast("bigint").alias("tf")).where(F.lit(False))
-    surface = sorted(mapping)
-    lookup = F.create_map(*[F.lit(x) for k in surface for x in (k, mapping[k])])
     arrays = docs.select("id", token_array(_field_text(docs, field, analyzer)).alias("toks"))
-    hits = arrays.select("id", F.size("toks").cast("bigint").alias("dl"),
-                         F.filter("toks", lambda t: t.isin(surface)).alias("hit"))
-    tokens = hits.where(F.size("hit") > 0).select("id", "dl", F.explode("hit").alias("form"))
-    return (tokens.select("id", "dl", F.element_at(lookup, F.col("form")).alias("term"))
+    near = arrays.select("id", F.size("toks").cast("bigint").alias("dl"),
+                         F.filter("toks", lambda t: F.substring(t, 1, 1).isin(firsts)).alias("near"))
+    stems = stem_tokens("near") if analyzer.stem else F.col("near")
+    tokens = near.where(F.size("near") > 0).select("id", "dl", stems.alias("stems"))
+    return (tokens.select("id", "dl", F.explode("stems").alias("term")).where(F.col("term").isin(terms))
             .groupBy("id", "dl", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def query_postings(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Analyzer = PLAIN):
-    """(matches, stats): ``matching_postings`` and, when it came for free, (N, mean length).
-
-    With a plain vocabulary and a list of terms, one pass yields the statistics
-    and the query's surface forms and a second finds the postings; otherwise
-    the stemmed vocabulary is joined and stats is None.
-    """
-    if isinstance(terms, DataFrame) or not _plain_vocabulary(analyzer):
-        return matching_postings(docs, terms, field, analyzer), None
-    terms = sorted(set(terms))
-    if not terms:
-        return matching_postings(docs, terms, field, analyzer), None
-    n, avgdl, mapping = scan_forms(docs, terms, field, analyzer)
-    matches = (postings_of_forms(docs, mapping, field, analyzer) if mapping is not None
-               else matching_postings(docs, terms, field, analyzer))
-    return matches, (n, avgdl)
+def query_postings(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:
+    """(id, dl, term, tf) for the documents holding a query term, by the shortest way the analyser allows."""
+    if not isinstance(terms, DataFrame) and terms and _plain_vocabulary(analyzer):
+        return _stemmed_postings(docs, sorted(set(terms)), field, analyzer)
+    return matching_postings(docs, terms, field, analyzer)
 
 
 def corpus_size(docs: DataFrame, field: str = "keywordtext", analyzer: Analyzer = PLAIN):
@@ -170,8 +124,7 @@ def relevance(docs: DataFrame, terms, field: str = "keywordtext", analyzer: Anal
     N, avgdl and df come from ``docs`` itself; pass ``stats=(N, avgdl)`` to reuse
     numbers already computed for the same set.
     """
-    matches, found = query_postings(docs, terms, field, analyzer)
-    stats = stats or found
+    matches = query_postings(docs, terms, field, analyzer)
     n, avgdl = stats if stats is not None else corpus_size(docs, field, analyzer)
     if n == 0:
         return matches.select("id", F.lit(0).cast("bigint").alias("weight")).where(F.lit(False))
@@ -241,7 +194,10 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     Rows are range-partitioned on the order, sorted within partitions, and
     numbered by their position; per-partition counts (one row per partition,
     so their size is bounded by the partition count) give each partition's
-    offset.  ``order`` must be a total order (end with a unique key).
+    offset.  The numbered rows are checkpointed first: every evaluation of a
+    range partitioning samples its own boundaries, so counts and positions must
+    come from the same one.  ``order`` must be a total order (end with a unique
+    key), and ``df`` should be narrow.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -249,6 +205,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     numbered = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
     numbered = numbered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
+    numbered = checkpointed(numbered)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1))).fillna(0, ["_offset"]).select("_part", "_offset")

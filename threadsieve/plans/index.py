@@ -41,6 +41,19 @@ def post_marks(tables) -> DataFrame:
                               .select("contenttypeid", "primaryid"))
 
 
+def active_main_state(spark, root: str) -> tuple[int, DataFrame] | None:
+    """The active main version's cutoff and high-water marks; None before the first build.
+
+    Marks must come from the build, not from current rows: a document deleted
+    since is still in the index, perhaps above every current id.
+    """
+    version = pub.active_version(spark, root, "main")
+    if version is None:
+        return None
+    marks = spark.read.parquet(pub.version_path(root, "main", version) + "/marks")
+    return int(pub.commit_info(spark, root, "main", version)["cutoff"]), marks.select("contenttypeid", "maxprimaryid")
+
+
 def post_kill_list(tables, log: DataFrame, cutoff: int = 0, marks: DataFrame | None = None) -> DataFrame:
     """Packed ids of pending post keys at or below the main build's mark."""
     pending = ch.pending_post_keys(log, tables.thread, tables.post, cutoff)

@@ -17,7 +17,7 @@ from threadsieve import constants as C
 from threadsieve.operators import filters as flt
 from threadsieve.operators.analysis import PLAIN, Analyzer, query_terms
 from threadsieve.operators.matching import is_blank
-from threadsieve.operators.ranking import (collapse_groups, global_rank, group_key, relevance,
+from threadsieve.operators.ranking import (SORT_COLUMNS, collapse_groups, global_rank, group_key, relevance,
                                            site_limit, sort_order, term_weights, top_k)
 
 
@@ -40,7 +40,7 @@ class Criteria:
     hit per thread, blog or discussion; ``sort`` is a sort name; ``limit`` is
     the site's cap (non-positive means the default cap); ``title_only`` matches
     titles of first posts; ``tagid`` requires a tag; ``visible_only`` hides
-    hidden posts; ``forum_chosen`` turns off the unsearchable-forum exclusion.
+    hidden posts.
     """
 
     text: str | None = None
@@ -203,7 +203,9 @@ def user_content(docs: DataFrame, userid: int, threads_only: bool = False, limit
 
 def sorted_hits(hits: DataFrame, sort: str = "title", direction: str = "asc") -> DataFrame:
     """Rank every hit by one named sort key; no limit, ranked range-partitioned across tasks."""
-    return global_rank(hits, sort_order(sort, direction))
+    key = SORT_COLUMNS.get(sort)
+    narrow = hits.select("id", key) if key in hits.columns else hits
+    return global_rank(narrow, sort_order(sort, direction))
 
 
 def keyword_stats(docs: DataFrame, text: str, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:
@@ -219,7 +221,7 @@ def keyword_stats(docs: DataFrame, text: str, field: str = "keywordtext", analyz
     terms = [] if text is None else query_terms(spark, text, analyzer)
     if not terms:
         return spark.createDataFrame([], "term string, docs bigint, hits bigint, total bigint")
-    m = query_postings(docs, terms, field, analyzer)[0]
+    m = query_postings(docs, terms, field, analyzer)
     rolled = m.rollup("term").agg(F.count_distinct("id").alias("docs"), F.sum("tf").alias("hits"),
                                   F.grouping("term").alias("g")).collect()
     total = next((int(r["docs"]) for r in rolled if r["g"] == 1), 0)

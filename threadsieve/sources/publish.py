@@ -92,7 +92,8 @@ def publish_index(docs: DataFrame, postings: DataFrame | None, root: str, kind:
             parts = dict(parts or {}, **derived)
         if postings is not None:
             schemas["postings"] = postings.schema.json()
-            (postings.repartition("contenttypeid", "term").sortWithinPartitions("term")
+            # By range, so that a word in very many documents spans several tasks and files.
+            (postings.repartitionByRange("contenttypeid", "term", "id").sortWithinPartitions("contenttypeid", "term", "id")
              .write.mode("overwrite").partitionBy("contenttypeid").parquet(base + "/postings"))
         if kill is not None:
             schemas["killlist"] = kill.schema.json()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threadsieve import constants as C
 from threadsieve.operators.changes import enqueue_changes
-from threadsieve.plans.index import refresh_delta
+from threadsieve.plans.index import active_main_state, refresh_delta
 
 LOG_SCHEMA = "seq bigint, contenttypeid bigint, primaryid bigint, op string"
 
@@ -57,14 +57,18 @@ def read_pending_keys(spark: SparkSession, out_path: str) -> DataFrame:
 def stream_refresh(spark: SparkSession, tables, log_folder: str, root: str, checkpoint: str, cutoff: int = 0,
                    pattern: str = "*", files_per_batch: int | None = None, available_now: bool = True):
     """Refresh the delta every batch: log rows are appended to ``root/log/batch=<id>``,
-    then a delta version named by the batch is rebuilt from every logged row.
+    then a delta version named by the batch is rebuilt from the rows after the
+    active main version's cutoff, with that version's marks.  A rebuild of main
+    under ``root`` is thus taken up by the next batch; ``cutoff`` only serves
+    until there is one.
     """
     log = log_stream(spark, log_folder, pattern, files_per_batch)
 
     def refresh_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/log/batch={batch_id}")
-        seen = spark.read.parquet(f"{root}/log").where(F.col("batch") <= batch_id)
-        refresh_delta(tables, seen.drop("batch"), root, cutoff=cutoff, version=f"c{cutoff:020d}-b{batch_id:012d}")
+        since, marks = active_main_state(spark, root) or (cutoff, None)
+        seen = spark.read.parquet(f"{root}/log").where((F.col("batch") <= batch_id) & (F.col("seq") > since))
+        refresh_delta(tables, seen.drop("batch"), root, cutoff=since, marks=marks, version=f"c{since:020d}-b{batch_id:012d}")
 
     writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
