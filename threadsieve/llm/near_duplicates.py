@@ -16,9 +16,9 @@ that links connect.  The steps, each linear in the documents:
 3. The remaining pairs are confirmed on the full shingle sets, and connected.
 4. Buckets that still hold several classes may hide links between members that
    are not the bucket's smallest.  There, members outside the bucket's largest
-   class are compared with all members of other classes, in the same way.
+   class are compared with all others, block by block, on the full sets.
 
-No step lists the pairs within a class.
+No step lists the pairs of a bucket or class as rows.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ MISSED_PAIRS = 1e-6
 SKETCH_WORDS = 8
 #: Odd sketches only drop pairs estimated this far below the threshold, over five standard errors.
 SKETCH_MARGIN = 0.15
+#: Members of one bucket that are compared with each other in one task, about.
+BLOCK_DOCUMENTS = 256
 
 _PROFILE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 _SAMPLE_BLOCK = 2048
@@ -148,19 +150,48 @@ def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long"))
 
 
-def _hidden_pairs(members: DataFrame, leaders: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of different classes in one bucket, neither being the bucket's smallest id."""
-    classed = (members.join(leaders.where("n > 2"), "bucket")
+def _compare_blocks(percent: int):
+    """Links between two blocks of documents, at most one from each document to each class."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                few, others = (batch.column(c).slice(k, 1).flatten() for c in (0, 1))
+                sets = list(shingle_sets(others.field("text")))
+                sizes = np.array([len(s) for s in sets])
+                shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                ids, classes = others.field("doc_id").to_numpy(), others.field("component").to_numpy()
+                found = []
+                for b, own, one in zip(few.field("doc_id").to_pylist(), few.field("component").to_pylist(), shingle_sets(few.field("text")), strict=True):
+                    same = one[np.minimum(np.searchsorted(one, shingles), len(one) - 1)] == shingles
+                    shared = np.bincount(owner[same], minlength=len(sets))
+                    linked = np.flatnonzero((100 * shared >= percent * (sizes + len(one) - shared)) & (classes != own))
+                    found += [(int(ids[linked[i]]), b) for i in np.unique(classes[linked], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def _hidden_links(texts: DataFrame, members: DataFrame, leaders: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between different classes of one bucket, neither end being the bucket's smallest id.
+
+    A bucket's members are dealt to blocks of bounded size.  Blocks of members
+    outside the largest class meet all blocks, and only links leave a task.
+    """
+    classed = (members.join(leaders.where("n > 2"), "bucket").where("doc_id <> leader")
                .join(components, F.col("doc_id") == F.col("node"), "left")
-               .select("bucket", "doc_id", "leader", F.coalesce("component", "doc_id").alias("component")))
+               .select("bucket", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     largest = (classed.groupBy("bucket", "component").count()
                .groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                       F.count("*").alias("classes")).where("classes > 1").drop("classes"))
-    mixed = classed.join(largest, "bucket").where("doc_id <> leader")
-    few = mixed.where("component <> largest").select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("class_b"))
-    return (mixed.join(few, "bucket")
-            .where("component <> class_b AND (component = largest OR doc_id < b)")
-            .select(F.col("doc_id").alias("a"), "b").distinct())
+    mixed = cut(classed.join(largest, "bucket").select(
+        "bucket", "doc_id", "component", (F.col("component") != F.col("largest")).alias("few"),
+        F.expr(f"pmod(xxhash64(doc_id), n div {BLOCK_DOCUMENTS} + 1)").alias("block")))
+    needed = texts.join(mixed.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    blocks = cut(mixed.join(needed, "doc_id").groupBy("bucket", "block", "few")
+                 .agg(F.collect_list(F.struct("doc_id", "component", "text")).alias("docs")))
+    outside = blocks.where("few").select("bucket", F.col("block").alias("first"), F.col("docs").alias("outside"))
+    return cut(outside.join(blocks, "bucket").where("NOT few OR block >= first").select("outside", "docs")
+               .mapInArrow(_compare_blocks(percent), "a long, b long"))
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -190,11 +221,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, id_column: str =
              .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = _links(texts, cut(_alike(pairs, sketches, most_bits)), percent)
     components = connected_components(links)
-    hidden = cut(_alike(_hidden_pairs(members, leaders, components), sketches, most_bits))
+    hidden = _hidden_links(texts, members, leaders, components, percent)
     if not hidden.isEmpty():
-        more = _links(texts, hidden, percent)
-        if not more.isEmpty():
-            components = connected_components(links.unionByName(more))
+        components = connected_components(links.unionByName(hidden))
 
     classes = (copies.join(components, F.col("first_id") == F.col("node"), "left")
                .select("set_key", F.coalesce("component", "first_id").alias("class_id")))
