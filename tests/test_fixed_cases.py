@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadsieve import jobs
+from threadsieve.operators.changes import thread_merge
+from threadsieve.operators.documents import DocumentSpec, docs_custom, docs_group_message, docs_post
 from threadsieve.operators.filters import exclude_unsearchable
 from threadsieve.operators.matching import match_all_fields
 from threadsieve.operators.ranking import SORT_COLUMNS, shape_results
 from threadsieve.plans import index as ix
-from threadsieve.plans.search import Criteria, open_live_index, search
+from threadsieve.plans.search import Criteria, open_index, open_live_index, search
 from threadsieve.sources.tables import ForumTables
 
 
@@ -76,3 +78,47 @@ def test_a_deleted_newest_post_disappears(spark, tiny, tmp_path):
     live = open_live_index(spark, root)
     assert live.documents.where(F.col("id") == newest * 64 + 1).isEmpty()
     assert search(None, Criteria(text="router"), index=live).where(F.col("id") == newest * 64 + 1).isEmpty()
+
+
+def test_every_type_is_refreshed(spark, tiny, tmp_path):
+    root, tables = str(tmp_path / "index"), ForumTables(spark, tiny)
+    ix.rebuild_main(tables, root)
+    cutoff, marks = ix.active_main_state(spark, root)
+    blog = tables.blog.where("firstblogtextid IS NOT NULL").join(tables.blog_text.selectExpr("blogtextid firstblogtextid"), "firstblogtextid").first()
+    message = docs_group_message(tables.groupmessage, tables.discussion).first()["primaryid"]
+    visitor, gone = (r["vmid"] for r in tables.visitormessage.select("vmid").distinct().orderBy("vmid").take(2))
+    moved = docs_post(tables.post, tables.thread, tables.tagcontent).first()
+
+    # Edits made up for the test: an invented word replaces each text.
+    changed = ForumTables(spark, tiny)
+    for table, key, value in (("blog_text", "blogtextid", blog["firstblogtextid"]), ("groupmessage", "gmid", message),
+                              ("visitormessage", "vmid", visitor), ("post", "postid", moved["primaryid"])):
+        rows = getattr(tables, table)
+        setattr(changed, table, rows.withColumn("pagetext", F.when(F.col(key) == value, "qwzxv").otherwise(F.col("pagetext"))))
+    changed.visitormessage = changed.visitormessage.where(F.col("vmid") != gone)
+    events = [(8, blog["blogid"], "update"), (4, message, "update"), (7, visitor, "update"), (7, gone, "delete"), (2, moved["groupid"], "merge")]
+    log = spark.createDataFrame([(cutoff + i, *e) for i, e in enumerate(events, 1)], "seq long, contenttypeid long, primaryid long, op string")
+
+    ix.refresh_delta(changed, log, root, cutoff=cutoff, marks=marks, every_type=True)
+    live = open_live_index(spark, root)
+    edited = {blog["firstblogtextid"] * 64 + 8, message * 64 + 4, visitor * 64 + 7, moved["primaryid"] * 64 + 1}
+    assert {r["id"] for r in search(None, Criteria(text="qwzxv", group=False), index=live).collect()} == edited
+    assert live.documents.where(F.col("id") == gone * 64 + 7).isEmpty()
+    assert live.documents.count() == open_index(spark, root).documents.count() - 1
+
+
+def test_a_merge_refreshes_the_posts_of_both_threads(spark):
+    post = spark.createDataFrame([(10, 1), (11, 2), (12, 2), (13, 3), (14, None)], "postid long, threadid long")
+    thread = spark.createDataFrame([(2, 9), (3, 13)], "threadid long, firstpostid long")
+    merges = spark.createDataFrame([(1, 2), (1, 2), (None, None)], "oldthreadid long, newthreadid long")
+    assert sorted(map(tuple, thread_merge(merges, thread, post).collect())) == [(1, 9), (1, 10), (1, 11), (1, 12)]
+
+
+def test_custom_documents_follow_their_spec(spark):
+    rows = spark.createDataFrame([(5, "A Title", "Some [b]BOLD[/b] text", 3), (6, None, None, None)], "n long, name string, body string, score int")
+    spec = DocumentSpec(primaryid="n", contenttypeid=12, fields={"grouptitle": "name", "keywordtext": "body"}, clean_field="keywordtext",
+                        attributes={"dateline": ("score * 2", "bigint"), "score": ("score", "int")})
+    first, second = docs_custom(rows, spec).orderBy("primaryid").collect()
+    assert (first["id"], first["contenttypeid"], first["grouptitle"], first["dateline"], first["score"]) == (5 * 64 + 12, 12, "a title", 6, 3)
+    assert first["keywordtext"].split() == ["some", "bold", "text"] and first["taglist"] is None
+    assert (second["id"], second["grouptitle"], second["keywordtext"], second["dateline"]) == (6 * 64 + 12, None, None, None)

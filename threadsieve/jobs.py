@@ -363,15 +363,15 @@ def search_main_index(spark, folder, text="router firmware"):
 def search_live_index(spark, folder, text="router firmware"):
     """The search served the way a live site serves it: main plus the current delta, minus the kill list.
 
-    Builds the main index if there is none, refreshes the post delta with the
-    changes logged after that build's cutoff, and searches the live view.
+    Builds the main index if there is none, refreshes the delta with the
+    changes of every type logged after that build's cutoff, and searches the live view.
     """
     root = output_root(spark, folder)
     if pub.active_version(spark, root, "main") is None:
         ix.rebuild_main(_tables(spark, folder), root)
     cutoff, marks = ix.active_main_state(spark, root)
     t = _tables(spark, folder)
-    ix.refresh_delta(t, t.changelog, root, cutoff=cutoff, marks=marks)
+    ix.refresh_delta(t, t.changelog, root, cutoff=cutoff, marks=marks, every_type=True)
     res = se.search(None, se.Criteria(text=text), index=se.open_live_index(spark, root))
     return res.select("rank", "id", "contenttypeid", "groupid", "weight")
 

@@ -9,6 +9,8 @@ the group's attributes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +124,27 @@ def pending_post_keys(log: DataFrame, thread: DataFrame, post: DataFrame, cutoff
     return keys.distinct()
 
 
+def pending_keys(log: DataFrame, tables, cutoff: int = 0) -> DataFrame:
+    """Keys of every indexed type to rebuild: queued keys and all fan-outs, merged threads included.
+
+    Blog events name a blog, so they are mapped to text ids.  The texts of a
+    deleted blog are listed both as comments and as an entry, since a blog that
+    is gone no longer tells which text opened it.
+    """
+    direct = tuple(t for t in C.QUEUED_TYPES if t not in (C.POST, C.BLOG_ENTRY))
+    orphans = blog_comment_cascade(log, tables.blog, tables.blog_text, cutoff)
+    parts = [
+        pending_post_keys(log, tables.thread, tables.post, cutoff),
+        thread_merge(merge_events(log, cutoff), tables.thread, tables.post),
+        enqueue_changes(log, cutoff, types=direct).select(*KEY_COLUMNS),
+        blog_entry_changes(log, tables.blog, cutoff),
+        orphans,
+        _keys(orphans, C.BLOG_ENTRY, "primaryid"),
+        discussion_changes(log, tables.groupmessage, cutoff),
+    ]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def group_members(docs: DataFrame, groups: DataFrame, only_first: bool = False) -> DataFrame:
     """Documents of the given groups (``contenttypeid``, ``groupid``), all or only the first of each."""
     d = docs.join(groups.select("contenttypeid", "groupid").distinct(), ["contenttypeid", "groupid"], "left_semi")

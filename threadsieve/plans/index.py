@@ -17,7 +17,18 @@ from threadsieve import constants as C
 from threadsieve.functions.cleaning import DEFAULT_RULES
 from threadsieve.operators import changes as ch
 from threadsieve.operators.analysis import PLAIN, Analyzer, field_statistics, index_postings
-from threadsieve.operators.documents import docs_forum, docs_post, searchable_sources
+from threadsieve.operators.documents import (
+    docs_blog_comment,
+    docs_blog_entry,
+    docs_forum,
+    docs_group_message,
+    docs_post,
+    docs_social_group,
+    docs_visitor_message,
+    searchable_sources,
+    union_sources,
+)
+from threadsieve.session import checkpointed
 from threadsieve.sources import publish as pub
 
 DELTA_COLUMNS = ["id", "primaryid", "groupid", "keywordtext", "grouptitle", "visible"]
@@ -35,6 +46,28 @@ def delta_documents(tables, log: DataFrame, cutoff: int = 0) -> DataFrame:
     return docs_post(changed, tables.thread, tables.tagcontent)
 
 
+def changed_documents(tables, pending: DataFrame, articles: DataFrame | None = None) -> DataFrame:
+    """Documents of the pending keys of every type, rebuilt from current rows.
+
+    Each source is semi-joined to its own type's ids, which the optimizer moves
+    down to the source table, so unchanged rows are not joined or cleaned.
+    """
+    def of(docs: DataFrame, content_type: int, key: str = "primaryid") -> DataFrame:
+        ids = pending.where(F.col("contenttypeid") == content_type).select(F.col("primaryid").alias(key))
+        return docs.join(ids, key, "left_semi")
+
+    changed_articles = [] if articles is None else [of(articles, C.ARTICLE)]
+    return union_sources(
+        docs_post(of(tables.post, C.POST, "postid"), tables.thread, tables.tagcontent),
+        of(docs_blog_entry(tables.blog_text, tables.blog, tables.tagcontent), C.BLOG_ENTRY),
+        of(docs_blog_comment(tables.blog_text, tables.blog, tables.tagcontent), C.BLOG_COMMENT),
+        of(docs_group_message(tables.groupmessage, tables.discussion), C.GROUP_MESSAGE),
+        of(docs_social_group(tables.socialgroup, tables.forumuser), C.SOCIAL_GROUP),
+        of(docs_visitor_message(tables.visitormessage), C.VISITOR_MESSAGE),
+        *changed_articles,
+    )
+
+
 def post_marks(tables) -> DataFrame:
     """High-water mark of the post index, from current documents."""
     return ch.high_water_mark(docs_post(tables.post, tables.thread, tables.tagcontent)
@@ -118,19 +151,29 @@ def rebuild_main(tables, root: str, analyzer: Analyzer = PLAIN, activate: bool =
 
 
 def refresh_delta(tables, log: DataFrame, root: str, cutoff: int = 0, marks: DataFrame | None = None,
-                  version: str | None = None, analyzer: Analyzer = PLAIN) -> tuple[str, DataFrame]:
+                  version: str | None = None, analyzer: Analyzer = PLAIN, every_type: bool = False,
+                  articles: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Rebuild pending post keys into a delta version with its kill list; returns (version, rows).
 
+    With ``every_type`` blogs, groups, visitor messages and merged threads are
+    refreshed too, as a live site needs; articles only if their current
+    documents are given, else they stay as built.
     The version name ties the delta to its main's cutoff and to the log it
     covers, so replaying the same refresh writes nothing new.
     """
     spark = tables.spark
-    delta = delta_documents(tables, log, cutoff)
+    if every_type:
+        pending = ch.pending_keys(log, tables, cutoff)
+        pending = checkpointed(pending.where(F.col("contenttypeid") != C.ARTICLE) if articles is None else pending)
+        delta = changed_documents(tables, pending, articles)
+        kill = ch.kill_list(pending, ch.high_water_mark(searchable_sources(tables)) if marks is None else marks)
+    else:
+        delta = delta_documents(tables, log, cutoff)
+        kill = post_kill_list(tables, log, cutoff, marks)
     delta = delta.withColumn("keywordtext", analyzer.rules.apply(F.col("keywordtext")))
-    kill = post_kill_list(tables, log, cutoff, marks)
     if version is None:
         top = log.agg(F.max("seq").alias("s"), F.count(F.lit(1)).alias("n")).first()
-        version = f"c{cutoff:020d}-s{int(top['s'] or 0):020d}-n{int(top['n']):012d}"
+        version = f"c{cutoff:020d}-s{int(top['s'] or 0):020d}-n{int(top['n']):012d}" + ("-every-type" if every_type else "")
     post_analyzer = Analyzer(rules=analyzer.rules, clean_fields=(), exceptions=analyzer.exceptions,
                              stopwords=analyzer.stopwords, wordforms=analyzer.wordforms, stem=analyzer.stem)
     pub.publish_index(delta, None, root, "delta", version=version, kill=kill, info={"cutoff": cutoff},

@@ -55,12 +55,13 @@ def read_pending_keys(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def stream_refresh(spark: SparkSession, tables, log_folder: str, root: str, checkpoint: str, cutoff: int = 0,
-                   pattern: str = "*", files_per_batch: int | None = None, available_now: bool = True):
+                   pattern: str = "*", files_per_batch: int | None = None, available_now: bool = True,
+                   every_type: bool = False):
     """Refresh the delta every batch: log rows are appended to ``root/log/batch=<id>``,
     then a delta version named by the batch is rebuilt from the rows after the
     active main version's cutoff, with that version's marks.  A rebuild of main
     under ``root`` is thus taken up by the next batch; ``cutoff`` only serves
-    until there is one.
+    until there is one.  ``every_type`` refreshes more than posts.
     """
     log = log_stream(spark, log_folder, pattern, files_per_batch)
 
@@ -68,7 +69,8 @@ def stream_refresh(spark: SparkSession, tables, log_folder: str, root: str, chec
         batch.write.mode("overwrite").parquet(f"{root}/log/batch={batch_id}")
         since, marks = active_main_state(spark, root) or (cutoff, None)
         seen = spark.read.parquet(f"{root}/log").where((F.col("batch") <= batch_id) & (F.col("seq") > since))
-        refresh_delta(tables, seen.drop("batch"), root, cutoff=since, marks=marks, version=f"c{since:020d}-b{batch_id:012d}")
+        refresh_delta(tables, seen.drop("batch"), root, cutoff=since, marks=marks, version=f"c{since:020d}-b{batch_id:012d}",
+                      every_type=every_type)
 
     writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
