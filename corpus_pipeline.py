@@ -27,7 +27,7 @@ def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep; rows without an id go."""
-    return _with_ids(docs, judge_quality(docs).where("kept"), "left_semi")
+    return _with_ids(docs, judge_quality(docs, source_column="source").where("kept"), "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,5 +33,16 @@ def test_prose_stays_and_noise_goes(spark):
     assert got[31]["character_distance"] is None
 
 
+def test_a_large_junk_source_does_not_become_usual(spark):
+    rng = random.Random(5)
+    prose = [(re.sub(r"(\w+ \w+) ", r"\1 the ", sentence(rng, 90)) + ".", f"s{i % 4}") for i in range(40)]
+    symbols = [(" ".join(w + "###$$$" for w in sentence(rng, 90).split()), "junk") for _ in range(20)]
+    links = [(" ".join(f"https://{w}.example/{i}" for w in sentence(rng, 90).split()), "junk") for i in range(20)]
+    for junk in (symbols, links, [symbols[0]] * 200):
+        rows = [(i, t, "en", source) for i, (t, source) in enumerate(prose + junk)]
+        got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), source_column="source")
+        assert [r["kept"] for r in got.orderBy("doc_id").collect()] == [True] * len(prose) + [False] * len(junk)
+
+
 def test_no_rows(spark):
     assert judge_quality(documents(spark, ["x"]).limit(0)).count() == 0

@@ -54,7 +54,7 @@ def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return judge_quality(read_table(spark, folder, "documents"))
+    return judge_quality(read_table(spark, folder, "documents"), source_column="source")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

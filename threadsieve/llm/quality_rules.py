@@ -3,8 +3,10 @@
 Two histograms describe a text: how its characters spread over classes, and
 how its common words, the language's function words, share its
 words with the rest.  They are
-compared by Jensen-Shannon distance with the average histograms of all
-documents of the same language.  Only texts long enough for a histogram to
+compared by Jensen-Shannon distance with the usual histograms of their
+language: medians, first over the different texts of each source and then over
+the sources, so that neither one large source nor many copies decide what is
+usual.  Only texts long enough for a histogram to
 mean something are judged by it.  Everything is Spark SQL expressions; each
 text is read once, and only its counts go on.
 """
@@ -37,6 +39,8 @@ _COMMON_BINS = max(map(len, COMMON_WORDS.values()))
 MIN_HISTOGRAM_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.25
+#: Shares are rounded to so many digits for their medians, which bounds the different values that a median has to count.
+MEDIAN_DIGITS = 3
 
 
 def _window_hashes(words: Column) -> Column:
@@ -79,13 +83,13 @@ def _common_counts(words: Column, language: Column) -> Column:
 
 
 def _measure(texts: DataFrame) -> DataFrame:
-    """Counts of each text; ``texts`` has doc_id, language and text without nulls."""
+    """Counts of each text; ``texts`` has doc_id, language, source and text, the last three without nulls."""
     text, words = F.col("text"), F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
     return (
         texts.withColumn("words", F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""))
         .withColumns({"windows": _window_hashes(words), "lines": lines})
-        .select("doc_id", "language",
+        .select("doc_id", "language", "source",
                 F.size(words).cast("long").alias("n_words"),
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -104,22 +108,47 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return bind(bits, lambda b: F.when(b > 0, F.sqrt(b / 2)).when(b <= 0, 0.0))
 
 
-def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
+def _usual_histograms(shares: DataFrame) -> DataFrame:
+    """Each language's usual histograms, from texts that pass the base rules.
+
+    A source weighs as much as the square root of its number of different
+    texts: a large one cannot outvote many others, nor a tiny one a large one.
+    """
+    kinds = {"characters": len(CHARACTER_CLASSES) + 2, "words": _COMMON_BINS + 1}
+
+    def medians(kind: str, *weight: Column) -> Column:
+        return F.array(*(F.percentile(F.round(F.col(kind)[k], MEDIAN_DIGITS), F.lit(0.5), *weight) for k in range(kinds[kind]))).alias(kind)
+
+    def whole(kind: str) -> Column:
+        total = F.aggregate(kind, F.lit(0.0), lambda done, x: done + x)
+        return bind(total, lambda t: F.transform(kind, lambda x: x / t)).alias(f"usual_{kind}")
+
+    different = shares.where(F.col("characters").isNotNull() & ~F.col("base_failed")).select("language", "source", *kinds).distinct()
+    sources = different.groupBy("language", "source").agg(*map(medians, kinds), F.ceil(F.sqrt(F.count("*"))).alias("weight"))
+    return sources.groupBy("language").agg(*(medians(kind, F.col("weight")) for kind in kinds)).select("language", *map(whole, kinds))
+
+
+def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
+                  source_column: str | None = None) -> DataFrame:
     """Measures and verdict for every row.
 
     Returns ``(doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, character_distance, word_distance, kept)``.
     ``base_failed`` marks texts under ten words or with over a fifth of their
     words in repeated five-word windows.  ``kept`` is false for those and for
-    texts whose character classes or common words lie too far from their
-    language's average.
+    texts whose character classes or common words lie too far from what is usual
+    in their language.  Name the ``source_column`` if there is one: without it
+    all rows count as one source, and a kind of junk that holds a large part of
+    them shifts what is usual.
 
     A null text has no words and fails.  A null language is a language of its
     own without common words, like any that has no word list.  Distances are
-    null where a text is too short to judge.  Repeated rows are judged each.
+    null where a text is too short to judge, or no text of its language passes
+    the base rules.  Repeated rows are judged each.
     """
     measured = cut(_measure(docs.select(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("language"),
+        F.coalesce(F.col(source_column).cast("string") if source_column else F.lit(None), F.lit("")).alias("source"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"))))
 
     classes = [F.col("classes")[k] for k in range(len(CHARACTER_CLASSES))]
@@ -127,18 +156,16 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     common = [F.coalesce(F.get("common", F.lit(k)), F.lit(0)) for k in range(_COMMON_BINS)]
     common.append(F.col("n_words") - sum(common, F.lit(0)))
     long_enough = F.col("n_words") >= MIN_HISTOGRAM_WORDS
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     shares = measured.select(
-        "doc_id", "language", "n_words", "word_chars", F.col("classes")[0].cast("long").alias("n_symbols"), "n_dup_lines", "n_repeat_words",
+        "doc_id", "language", "source", "n_words", "word_chars", F.col("classes")[0].cast("long").alias("n_symbols"), "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"),
         F.when(long_enough, F.array(*(c / F.col("n_chars") for c in classes))).alias("characters"),
         F.when(long_enough, F.array(*(c / F.col("n_words") for c in common))).alias("words"))
-    usual = shares.groupBy("language").agg(
-        F.array(*(F.avg(F.col("characters")[k]) for k in range(len(classes)))).alias("usual_characters"),
-        F.array(*(F.avg(F.col("words")[k]) for k in range(len(common)))).alias("usual_words"))
 
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     far = F.coalesce(F.col("character_distance") > MAX_CHARACTER_DISTANCE, F.lit(False)) | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False))
-    return (shares.join(usual, "language")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
+    return (shares.join(_usual_histograms(shares), "language", "left")
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     jensen_shannon(F.col("characters"), F.col("usual_characters")).alias("character_distance"),
                     jensen_shannon(F.col("words"), F.col("usual_words")).alias("word_distance"))
             .withColumn("kept", ~(F.col("base_failed") | far)))
