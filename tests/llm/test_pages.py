@@ -21,6 +21,20 @@ def test_article_only(spark):
     assert got[4] == (4, "u", "a\n\nb")
 
 
+def test_wrappers_around_the_article(spark):
+    opened, closed = PAGE.index("<header>"), PAGE.index("</body>")
+    teaser = "<div class=related><article><p>Another story that you may want to read on this site today</p></article></div>"
+    plain = "<h1>Title</h1><p>This page has no article element but it has a text of its own, with some more words.</p>"
+    wrapped = [(before + PAGE[opened:closed] + after) for before, after in (
+        ("", ""), ("<form id=aspnetForm>", "</form>"), ("<p>Skip</p><form>", "</form>"), ('<div class="layout sidebar-right">', teaser + "</div>"),
+        ('<main><h1></h1><div class="layout sidebar-right">', "</div></main>"))]
+    pages = [*wrapped, f"<form action=x>{plain}<footer>Some words about us</footer></form>", plain]
+    frame = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id int, url string, html string")
+    got = [r["text"] for r in extract_main_text(frame).orderBy("page_id").collect()]
+    assert got[0].startswith("Title & more") and [text.removeprefix("Skip\n\n") for text in got[:5]] == [got[0]] * 5
+    assert "text of its own" in got[6] and got[5] == got[6]
+
+
 def test_tree_fits_held_out_blocks():
     features, labels = labelled_blocks()
     right = 0

@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from importlib import resources
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open element of the same name when the next one begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-SURROUNDING_TAGS = frozenset("nav footer aside form menu dialog button fieldset head".split())
+SURROUNDING_TAGS = frozenset("nav footer aside menu dialog button fieldset head".split())
 ARTICLE_TAGS = frozenset("article main".split())
 PAGE_TAGS = frozenset("html body article main".split())
 
@@ -49,24 +50,56 @@ COMMENT_WORDS = frozenset("comment comments commentlist disqus replies reply res
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 
-def _marks(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element begins an article, and whether it begins something else."""
-    article, around = name in ARTICLE_TAGS, name in SURROUNDING_TAGS or (name == "header" and not in_article)
+#: A level of wrappers holds the page's article if it has this part of the words of the fullest level.
+LEVEL_SHARE = 0.25
+
+
+class Place(NamedTuple):
+    """Where a piece of text stands in the page."""
+
+    in_article: bool = False
+    #: Inside something that never holds the page's article: a menu, a footer, reader comments, hidden parts.
+    apart: bool = False
+    #: Forms and elements named like surroundings around it; a page may wrap its article in such elements too.
+    wrappers: int = 0
+    #: Those of them around the innermost article or main element.
+    outer: int = 0
+
+
+def _marks(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element begins an article, something that never holds one, and something that may wrap one."""
+    article, apart, wrapper = name in ARTICLE_TAGS, name in SURROUNDING_TAGS or (name == "header" and not in_article), name == "form"
     for m in _ATTRIBUTE.finditer(attributes) if attributes else ():
         key, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and re.search(r"display\s*:\s*none", value)):
-            around = True
+            apart = True
         elif key in ("class", "id", "role"):
             words = set(re.findall(r"[a-z]+", re.sub(r"\b(?:has|with|no)-[a-z-]+", "", re.sub(r"([a-z])([A-Z])", r"\1-\2", m[2] or m[3] or m[4] or "").lower())))
             article |= bool(words & ARTICLE_WORDS)
-            around |= bool(words & COMMENT_WORDS) or (name not in PAGE_TAGS and bool(words & SURROUNDING_WORDS) and not (in_article and name in ("header", "h1", "h2")))
-    return article, around
+            apart |= bool(words & COMMENT_WORDS)
+            wrapper |= name not in PAGE_TAGS and bool(words & SURROUNDING_WORDS) and not (in_article and name in ("header", "h1", "h2"))
+    return article, apart, wrapper
+
+
+def _in_surroundings(blocks: list[tuple[str, int, float, Place]]) -> list[bool]:
+    """Whether each block surrounds the page's article.
+
+    Wrappers around an article or main element do not count where the page's
+    article lies: at the outermost level that holds a fair part of the text.
+    Articles in more wrappers than that are teasers in a sidebar or the like.
+    """
+    levels: Counter[int] = Counter()
+    for _, words, share, place in blocks:
+        if not place.apart and place.wrappers == place.outer:
+            levels[place.outer] += words * (1 - share)
+    level = min((k for k, words in levels.items() if words >= LEVEL_SHARE * max(levels.values())), default=0)
+    return [p.apart or p.wrappers > (level if p.outer == level else 0) for *_, p in blocks]
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """Blocks of a page in order: text, words, share of words in links, in an article, in its surroundings."""
     blocks, parts, linked = [], [], []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, Place]] = [("", Place())]
     open_names: Counter[str] = Counter()
     links = 0
 
@@ -75,7 +108,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             words = html.unescape("".join(parts)).split()
             if words:
                 share = min(1.0, len(html.unescape(" ".join(linked)).split()) / len(words)) if linked else 0.0
-                blocks.append((" ".join(words), len(words), share, stack[-1][1], stack[-1][2]))
+                blocks.append((" ".join(words), len(words), share, stack[-1][1]))
             parts.clear()
             linked.clear()
 
@@ -105,7 +138,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             links = 0 if m["close"] else 1
         if m["close"]:
             if name not in INLINE or stack[-1][0] == name:
-                marked = stack[-1][1:] != stack[-2][1:] if len(stack) > 1 else False
+                marked = stack[-1][1] != stack[-2][1] if len(stack) > 1 else False
                 if name not in INLINE or marked:
                     flush()
                 close(name)
@@ -116,19 +149,23 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             if name not in INLINE:
                 flush()
             continue
-        article, around = _marks(name, m["attributes"], stack[-1][1])
-        if name not in INLINE or around:
+        article, apart, wrapper = _marks(name, m["attributes"], stack[-1][1].in_article)
+        if name == "form" and not blocks and not "".join(parts).strip():
+            wrapper = False  # a form before all text is the frame of the whole page
+        if name not in INLINE or apart or wrapper:
             flush()
             if name in SELF_CLOSING and stack[-1][0] in INLINE | {name}:
                 while len(stack) > 1 and stack[-1][0] in INLINE:
                     open_names[stack.pop()[0]] -= 1
                 if stack[-1][0] == name:
                     close(name)
-        stack.append((name, stack[-1][1] or article, stack[-1][2] or around))
+        place = stack[-1][1]
+        wrappers = place.wrappers + wrapper
+        stack.append((name, Place(place.in_article or article, place.apart or apart, wrappers, wrappers if name in ARTICLE_TAGS else place.outer)))
         open_names[name] += 1
     add(page[at:])
     flush()
-    return blocks
+    return [(*block, place.in_article, around) for (*block, place), around in zip(blocks, _in_surroundings(blocks), strict=True)]
 
 
 def block_features(blocks: list[tuple[str, int, float, bool, bool]]) -> np.ndarray:
@@ -177,7 +214,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     """The article of every page as plain text: ``(page_id, url, text)``.
 
     Menus, page headers and footers, sidebars, notices, adverts, forms,
-    scripts, styles and reader comments are left out.  Character references
+    scripts, styles and reader comments are left out, but a form or sidebar
+    layout around the article itself does no harm.  Character references
     are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line.  A null or empty page, or one without an article,
     has an empty text.  Repeated rows are returned each; ids and addresses
