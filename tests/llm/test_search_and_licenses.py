@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.samples import ODD_TEXTS, documents, sentence
 from threadsieve.llm.contamination import benchmark_passages
 from threadsieve.llm.licenses import known_licenses, scan_licenses
@@ -34,3 +36,22 @@ def test_licences_whatever_their_layout(spark):
              text + " And more.", *ODD_TEXTS]
     got = sorted(tuple(r) for r in scan_licenses(documents(spark, texts)).collect())
     assert got == [(0, "BSD-2-Clause", "text", 0), (1, "GPL-3.0-only", "line", 2), (2, "MIT", "text", 0)]
+
+
+def test_long_licences_headers_and_identifiers(spark):
+    known = {r["license"]: r["text"] for r in known_licenses(spark).orderBy(F.length("text")).collect()}
+    long = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"]
+    header = """# Copyright 2020 X
+# This program is free software: you can redistribute it and/or modify it under the terms
+# of the GNU General Public License as published by the Free Software Foundation, either
+# version 3 of the License, or (at your option) any later version.
+#
+import x"""
+    texts = [*(known[name] for name in long), header, 'x\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may',
+             "// SPDX-License-Identifier: (EPL-2.0 OR GPL-2.0+) */\nx", "Copyright (c) 2020 X. Licensed under the MIT License.",
+             "Copyright (c) 2020 J. Smith, Inc. All rights reserved.\n\n" + known["MIT"]]
+    got = sorted(tuple(r) for r in scan_licenses(documents(spark, texts)).collect())
+    assert [g for g in got if g[2] == "text" and g[0] < 6] == [(i, name, "text", 0) for i, name in enumerate(long)]
+    assert [g for g in got if g[0] >= 6] == [
+        (6, "GPL-3.0-or-later", "paragraph", 2), (7, "Apache-2.0", "line", 2), (8, "EPL-2.0", "line", 1), (8, "GPL-2.0-or-later", "line", 1),
+        (9, "MIT", "text", 0), (10, "MIT", "text", 0)]
