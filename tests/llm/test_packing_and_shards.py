@@ -52,6 +52,13 @@ def test_shards_differ_by_one_row_at_most(spark, n):
     assert all((r["size"], r["text_crc32"]) == (len((texts[r["doc_id"]] or "").encode()) + 8, zlib.crc32((texts[r["doc_id"]] or "").encode())) for r in rows)
 
 
+def test_sources_with_a_common_beginning_stay_together(spark):
+    rows = [(i, "same size", "en", f"https://www.example.org/{i % 8}") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    placed = assign_shards(docs, shards=8).select("doc_id", "shard").collect()
+    assert len({(r["shard"], r["doc_id"] % 8) for r in placed}) == 8
+
+
 def test_written_shards(spark, tmp_path):
     docs = documents(spark, ODD_TEXTS)
     write_shards(docs, assign_shards(docs, shards=3), str(tmp_path / "out"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadsieve.llm.lineage import cut
@@ -43,10 +43,28 @@ def hilbert_index(levels: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _leading_bytes(column: Column) -> Column:
-    """The first seven bytes of a string as a number that sorts like the string."""
-    head = F.hex(F.substring(F.coalesce(column.cast("string"), F.lit("")).cast("binary"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
+def _string_bounds(values: DataFrame, name: str) -> list[str]:
+    """Whole values of a string column that cut its rows, in sorted order, into levels of like counts."""
+    counted = cut(values.groupBy(F.col(name).alias("value")).count().repartitionByRange("value")
+                  .withColumn("part", F.spark_partition_id()))
+    before, total = [], 0
+    for part, rows in sorted((r["part"], r["rows"]) for r in counted.groupBy("part").agg(F.sum("count").alias("rows")).collect()):
+        before.append((part, total))
+        total += rows
+    if not total:
+        return []
+    offsets = F.broadcast(values.sparkSession.createDataFrame(before, "part int, before long"))
+    upto = F.col("before") + F.sum("count").over(Window.partitionBy("part").orderBy("value"))
+    levels = 1 << LEVEL_BITS
+    found = (counted.join(offsets, "part").withColumn("upto", upto)
+             .withColumn("first", F.expr(f"(upto - count) * {levels} div {total}")).withColumn("last", F.expr(f"upto * {levels} div {total}"))
+             .where((F.col("last") > F.col("first")) & (F.col("first") < levels - 1)))
+    return sorted(r["value"] for r in found.select("value").collect())
+
+
+def _level(column: Column, bounds: list) -> Column:
+    """How many of the bounds lie below a value."""
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < column)) if bounds else F.lit(0)
 
 
 def assign_shards(docs: DataFrame, shards: int = 24, id_column: str = "doc_id", text_column: str = "text",
@@ -64,19 +82,19 @@ def assign_shards(docs: DataFrame, shards: int = 24, id_column: str = "doc_id",
     names = [f"d{k}" for k in range(len(dimension_columns) + 1)]
     narrow = cut(docs.select(
         F.col(id_column).alias("doc_id"), (F.octet_length(raw).cast("long") + SIZE_OVERHEAD).alias("size"), F.crc32(raw).alias("text_crc32"),
-        *(_leading_bytes(F.col(c)).alias(n) for c, n in zip(dimension_columns, names[1:], strict=True))).withColumn("d0", F.col("size")))
+        *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in zip(dimension_columns, names[1:], strict=True))).withColumn("d0", F.col("size")))
 
     steps = [k / (1 << LEVEL_BITS) for k in range(1, 1 << LEVEL_BITS)]
-    bounds = narrow.agg(*(F.percentile_approx(n, steps, 10_000).alias(n) for n in names)).first()
-    bounds = [np.unique(np.array(b or [], np.int64)) for b in bounds]
+    sizes = narrow.agg(F.percentile_approx("d0", steps, 10_000)).first()[0]
+    bounds = [sorted(set(sizes or [])), *(_string_bounds(narrow, n) for n in names[1:])]
 
     @F.pandas_udf("long")
-    def curve(points: pd.DataFrame) -> pd.Series:
-        levels = np.stack([np.searchsorted(b, points[n], "left") for b, n in zip(bounds, names, strict=True)])
-        return pd.Series(hilbert_index(levels, LEVEL_BITS))
+    def curve(levels: pd.DataFrame) -> pd.Series:
+        return pd.Series(hilbert_index(levels.to_numpy().T, LEVEL_BITS))
 
+    levels = F.struct(*(_level(F.col(n), b).alias(n) for n, b in zip(names, bounds, strict=True)))
     placed = cut(
-        narrow.select("doc_id", "size", "text_crc32", curve(F.struct(*names)).alias("curve"))
+        narrow.select("doc_id", "size", "text_crc32", curve(levels).alias("curve"))
         .repartitionByRange("curve", "doc_id", "text_crc32").sortWithinPartitions("curve", "doc_id", "text_crc32")
         .withColumn("row", F.monotonically_increasing_id()))
     part, within = F.shiftright("row", 33), F.col("row").bitwiseAND((1 << 33) - 1)
