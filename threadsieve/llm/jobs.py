@@ -19,6 +19,8 @@ from threadsieve.llm.personal_data import find_personal_data, summarize_personal
 from threadsieve.llm.quality_rules import judge_quality
 from threadsieve.llm.sharding import assign_shards
 from threadsieve.llm.url_filter import judge_urls
+from threadsieve.llm.web_archive import read_archives, resolve_revisits, write_archives
+from threadsieve.session import scratch_path
 from threadsieve.sources.tables import read_table
 
 #: Site policy: the longest rule that fits an address decides.
@@ -76,3 +78,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document; shards hold equal numbers of rows."""
     return assign_shards(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and report what the archives hold: response or revisit, and of which page."""
+    path = scratch_path(spark, "web-archives")
+    write_archives(read_table(spark, folder, "pages"), path)
+    return resolve_revisits(read_archives(spark, path)).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
