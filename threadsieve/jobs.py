@@ -2,7 +2,7 @@
 
 ``folder`` holds one Parquet dataset per source table (post, thread, forum,
 forumuser, tagcontent, blog, blog_text, socialgroup, discussion, groupmessage,
-visitormessage, changelog).  Parameters default to the values a site would
+visitormessage, changelog, reindexlog, cmsarticle, cmsnode, dictionary).  Parameters default to the values a site would
 use; the underlying operators take them explicitly.  Jobs that write (index
 builds, refreshes, streams, feeds) put their output under the session's index
 folder (``spark.threadsieve.indexDir``, else a folder inside
@@ -30,6 +30,9 @@ from threadsieve.operators import ranking as rk
 from threadsieve.plans import index as ix
 from threadsieve.plans import search as se
 from threadsieve.plans import similar as sim
+from threadsieve.plans.audit import unsearchable_items
+from threadsieve.plans.batch import search_batch
+from threadsieve.plans.word_runs import search_word_runs
 from threadsieve.session import index_root
 from threadsieve.sources import feed as fd
 from threadsieve.sources import publish as pub
@@ -143,6 +146,10 @@ def social_group_documents(spark, folder):
     return dc.docs_social_group(t.socialgroup, t.forumuser)
 
 
+def article_documents(spark, folder):
+    return dc.article_documents(_tables(spark, folder))
+
+
 def visitor_message_documents(spark, folder):
     return dc.docs_visitor_message(_tables(spark, folder).visitormessage)
 
@@ -376,6 +383,25 @@ def search_live_index(spark, folder, text="router firmware"):
     return res.select("rank", "id", "contenttypeid", "groupid", "weight")
 
 
+def _main_index(spark, folder) -> str:
+    """The root of the folder's published main index, which is built first if there is none."""
+    root = output_root(spark, folder)
+    if pub.active_version(spark, root, "main") is None:
+        ix.rebuild_main(_tables(spark, folder), root)
+    return root
+
+
+def search_forum_titles(spark, folder):
+    """A search for every forum's title, all in one job over the published index."""
+    queries = _tables(spark, folder).forum.select(F.col("forumid").alias("queryid"), F.col("title").alias("text"))
+    return search_batch(se.open_index(spark, _main_index(spark, folder)), queries)
+
+
+def search_phrase(spark, folder, text="router firmware update"):
+    """A search that ranks texts with the query's words side by side first."""
+    return search_word_runs(se.open_index(spark, _main_index(spark, folder)), text)
+
+
 def quick_post_search(spark, folder, text="license thing nicht"):
     res = se.quick_search(_posts(spark, folder), text)
     return res.select("rank", "id", "groupid", "weight")
@@ -403,6 +429,12 @@ def similar_threads_for_all(spark, folder, now=sim.DEFAULT_NOW, days=C.SIMILAR_D
     return sim.similar_threads_all(_posts(spark, folder), t.thread.select("threadid", "title"), now, days, hide_closed)
 
 
+def similar_threads_of_index(spark, folder, now=sim.DEFAULT_NOW, days=C.SIMILAR_DAYS, hide_closed=True):
+    """Similar threads of every thread, read from the published index's title weights."""
+    titles = ix.read_lookup(spark, _main_index(spark, folder), "titles")
+    return sim.similar_threads_from_index(titles, _tables(spark, folder).thread.select("threadid", "title"), now, days, hide_closed)
+
+
 # Change capture -----------------------------------------------------------------------
 
 def pending_changes(spark, folder, cutoff=0):
@@ -421,7 +453,25 @@ def thread_delete_fanout(spark, folder):
 
 def thread_merge_fanout(spark, folder):
     t = _tables(spark, folder)
-    return ch.thread_merge(ch.merge_events(t.changelog), t.thread, t.post)
+    return ch.thread_merge(ch.merge_events(t.reindexlog), t.thread, t.post)
+
+
+def group_event_documents(spark, folder):
+    """Indexed documents of every deleted, merged or edited thread, discussion and blog."""
+    members = ix.read_lookup(spark, _main_index(spark, folder), "members")
+    return ch.group_fanout(_tables(spark, folder).reindexlog, members)
+
+
+def refreshed_items(spark, folder, cutoff=0):
+    """The refresh of every searchable type: what changed, what replaces it and what is hidden."""
+    t = _tables(spark, folder)
+    rows = ix.refresh_all_types(t, t.reindexlog, output_root(spark, folder) + "/all-types", cutoff)
+    return rows.select(*[c for c in ix.CHANGE_COLUMNS if c != "version"])
+
+
+def unfindable_items(spark, folder):
+    """Stored items that no keyword search returns, with the reason."""
+    return unsearchable_items(_tables(spark, folder))
 
 
 def blog_entry_keys(spark, folder):

@@ -77,10 +77,14 @@ def thread_merge(merges: DataFrame, thread: DataFrame, post: DataFrame) -> DataF
 
 
 def merge_events(log: DataFrame, cutoff: int = 0) -> DataFrame:
-    """Merge events of the log; the key is the surviving thread, which now holds the moved posts."""
+    """Merges as (oldthreadid, newthreadid): the thread that ended and the one that took its posts.
+
+    A log without survivors names one thread only, which then stands for both.
+    """
     ev = _events(log, C.THREAD, cutoff).where(F.col("op") == "merge")
+    survivor = "survivorid" if "survivorid" in log.columns else "primaryid"
     return ev.select(F.col("primaryid").cast("bigint").alias("oldthreadid"),
-                     F.col("primaryid").cast("bigint").alias("newthreadid")).distinct()
+                     F.col(survivor).cast("bigint").alias("newthreadid")).distinct()
 
 
 def blog_entry_changes(log: DataFrame, blog: DataFrame, cutoff: int = 0) -> DataFrame:
@@ -145,6 +149,80 @@ def pending_keys(log: DataFrame, tables, cutoff: int = 0) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def dirty_keys(log: DataFrame, tables, cutoff: int = 0) -> DataFrame:
+    """Keys of every searchable type that the log's events after ``cutoff`` touch, each with its newest event.
+
+    Returns (contenttypeid, primaryid, version); ``version`` is the largest seq
+    among all events that touch the key, be it itself, its thread, a merge, its
+    discussion or its blog.  Events are reduced to one row per group before
+    they meet the groups' members, so a hot thread with many events is still
+    joined once.
+    """
+    survivor = F.col("survivorid") if "survivorid" in log.columns else F.lit(None)
+    events = log.where(F.col("primaryid").isNotNull() & (F.col("seq") > cutoff)).select(
+        F.col("contenttypeid").cast("bigint"), F.col("primaryid").cast("bigint"), survivor.cast("bigint").alias("survivorid"), "op", F.col("seq").cast("bigint"))
+
+    def newest(touched: DataFrame, key: str, name: str) -> DataFrame:
+        return touched.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(name)).agg(F.max("seq").alias("seq"))
+
+    def keys(touched: DataFrame, content_type: int, key: str) -> DataFrame:
+        return touched.select(F.lit(content_type).cast("bigint").alias("contenttypeid"), F.col(key).cast("bigint").alias("primaryid"), "seq")
+
+    own = events.where(F.col("contenttypeid").isin([t for t in C.QUEUED_TYPES if t != C.BLOG_ENTRY])).select("contenttypeid", "primaryid", "seq")
+    of_threads = events.where(F.col("contenttypeid") == C.THREAD)
+    ended = of_threads.where(F.col("op").isin("delete", "merge"))
+    edited = (of_threads.where(~F.col("op").isin("delete", "merge")).select("primaryid", "seq")
+              .unionByName(of_threads.where(F.col("op") == "merge").select(F.col("survivorid").alias("primaryid"), "seq")))
+    threads = tables.thread.select("threadid", "firstpostid", "isdeleted").join(newest(edited, "primaryid", "threadid"), "threadid")
+    whole = ended.select("primaryid", "seq").unionByName(threads.where("isdeleted = 1").select(F.col("threadid").alias("primaryid"), "seq"))
+    posts = tables.post.select("postid", "threadid").join(newest(whole, "primaryid", "threadid"), "threadid")
+
+    messages = tables.groupmessage.select("gmid", "discussionid").join(
+        newest(events.where(F.col("contenttypeid") == C.DISCUSSION), "primaryid", "discussionid"), "discussionid")
+
+    of_blogs = events.where(F.col("contenttypeid") == C.BLOG_ENTRY).select(F.col("primaryid").alias("blogid"), "op", "seq")
+    blogs = of_blogs.join(tables.blog.select("blogid", "firstblogtextid", "state"), "blogid", "left")
+    gone = (blogs.where((F.col("op") == "delete") | (F.col("state") == "deleted"))
+            .groupBy("blogid").agg(F.max("seq").alias("seq"), F.max("firstblogtextid").alias("firstblogtextid")))
+    comments = (tables.blog_text.select("blogtextid", "blogid").join(gone, "blogid")
+                .where(F.col("firstblogtextid").isNull() | (F.col("blogtextid") != F.col("firstblogtextid"))))
+
+    parts = [own, keys(posts, C.POST, "postid"), keys(threads.where("isdeleted <> 1"), C.POST, "firstpostid"),
+             keys(messages, C.GROUP_MESSAGE, "gmid"), keys(blogs.where("firstblogtextid IS NOT NULL"), C.BLOG_ENTRY, "firstblogtextid"),
+             keys(comments, C.BLOG_COMMENT, "blogtextid")]
+    return (reduce(DataFrame.unionByName, parts).where("primaryid IS NOT NULL")
+            .groupBy("contenttypeid", "primaryid").agg(F.max("seq").alias("version")))
+
+
+#: Types of the documents that a group of each type holds.
+GROUP_DOCUMENTS = {C.THREAD: (C.POST,), C.DISCUSSION: (C.GROUP_MESSAGE,), C.BLOG_ENTRY: (C.BLOG_ENTRY, C.BLOG_COMMENT)}
+
+
+def touched_groups(log: DataFrame) -> DataFrame:
+    """Threads, discussions and blogs that the log touches: (contenttypeid of their documents, groupid, ended).
+
+    A group has ended if it was ever deleted or merged into another; every other
+    one with an event, or that took over a merged group, has changed.
+    """
+    events = log.where(F.col("primaryid").isNotNull() & F.col("contenttypeid").isin(list(GROUP_DOCUMENTS)))
+    named = events.select("contenttypeid", F.col("primaryid").alias("groupid"), F.col("op").isin("delete", "merge").alias("ended"))
+    survivors = (events.where((F.col("op") == "merge") & F.col("survivorid").isNotNull())
+                 .select("contenttypeid", F.col("survivorid").alias("groupid"), F.lit(False).alias("ended")))
+    groups = named.unionByName(survivors).groupBy("contenttypeid", "groupid").agg(F.max("ended").alias("ended"))
+    held = F.create_map(*[x for t, types in GROUP_DOCUMENTS.items() for x in (F.lit(t).cast("bigint"), F.array(*map(F.lit, types)))])
+    return groups.select(F.explode(held[F.col("contenttypeid").cast("bigint")]).cast("bigint").alias("contenttypeid"), F.col("groupid").cast("bigint"), "ended")
+
+
+def group_fanout(log: DataFrame, members: DataFrame) -> DataFrame:
+    """Documents that group events touch: all of an ended group, the first of a changed one.
+
+    ``members`` is the index's map (contenttypeid, groupid, id, isfirst), which
+    still lists what the source tables may have lost.
+    """
+    found = members.join(touched_groups(log), ["contenttypeid", "groupid"]).where(F.col("ended") | F.col("isfirst"))
+    return found.select("id", "contenttypeid", "groupid", "ended")
+
+
 def group_members(docs: DataFrame, groups: DataFrame, only_first: bool = False) -> DataFrame:
     """Documents of the given groups (``contenttypeid``, ``groupid``), all or only the first of each."""
     d = docs.join(groups.select("contenttypeid", "groupid").distinct(), ["contenttypeid", "groupid"], "left_semi")

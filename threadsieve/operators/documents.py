@@ -302,14 +302,17 @@ def docs_forum(forum: DataFrame) -> DataFrame:
     )
 
 
-def docs_article(cms_article: DataFrame, cms_node: DataFrame, cms_nodeinfo: DataFrame, user: DataFrame,
-                 tagcontent: DataFrame) -> DataFrame:
-    """Content-management articles whose node has the Article type; title and author may be missing."""
-    node = (cms_node.where(F.col("contenttypeid") == C.ARTICLE)
-            .select("nodeid", "contentid", F.col("userid").alias("n_userid"), "publishdate"))
-    a = cms_article.select("contentid", "pagetext").join(node, "contentid")
-    a = a.join(cms_nodeinfo.select("nodeid", F.col("title").alias("n_title")), "nodeid", "left")
-    a = a.join(user.select(F.col("userid").alias("n_userid"), F.col("username").alias("author")), "n_userid", "left")
+def docs_article(cmsarticle: DataFrame, cmsnode: DataFrame, forumuser: DataFrame, tagcontent: DataFrame) -> DataFrame:
+    """Content-management articles that have a place in the site; title and author may be missing.
+
+    Content ids count per type, so only nodes of the article type belong to an
+    article; of several, the one with the highest id holds.
+    """
+    node = (cmsnode.where(F.col("contenttypeid") == C.ARTICLE).groupBy("contentid")
+            .agg(F.max_by(F.struct("userid", "publishdate", "title"), "nodeid").alias("n"))
+            .select("contentid", F.col("n.userid").alias("n_userid"), "n.publishdate", F.col("n.title").alias("n_title")))
+    a = cmsarticle.select("contentid", "pagetext").join(node, "contentid")
+    a = a.join(forumuser.select(F.col("userid").alias("n_userid"), F.col("username").alias("author")), "n_userid", "left")
     a = a.join(_tags_for(tagcontent, C.ARTICLE, "contentid"), "contentid", "left")
     return _typed(a.select(
         pack_key("contentid", C.ARTICLE).alias("id"),
@@ -398,6 +401,11 @@ def union_sources(*docs: DataFrame) -> DataFrame:
     return out
 
 
+def article_documents(tables) -> DataFrame:
+    """Articles of a forum data set as documents."""
+    return docs_article(tables.cmsarticle, tables.cmsnode, tables.forumuser, tables.tagcontent)
+
+
 def searchable_sources(tables, include_articles: DataFrame | None = None) -> DataFrame:
     """The searchable sources of a forum data set as one document frame."""
     docs = [

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from threadsieve import constants as C
 from threadsieve.functions.cleaning import DEFAULT_RULES
+from threadsieve.functions.keys import pack_key
 from threadsieve.operators import changes as ch
 from threadsieve.operators.analysis import PLAIN, Analyzer, field_statistics, index_postings
 from threadsieve.operators.documents import (
+    article_documents,
     docs_blog_comment,
     docs_blog_entry,
     docs_forum,
@@ -28,6 +30,7 @@ from threadsieve.operators.documents import (
     searchable_sources,
     union_sources,
 )
+from threadsieve.plans.similar import title_weights
 from threadsieve.session import checkpointed
 from threadsieve.sources import publish as pub
 
@@ -121,6 +124,28 @@ def _analysed(written: DataFrame, analyzer: Analyzer):
     return index_postings(written, analyzer), {"stats": field_statistics(written, analyzer)}
 
 
+#: Tables that a main version stores besides documents and postings, for lookups that need no document texts.
+LOOKUPS = ("titles", "members")
+
+
+def write_lookups(spark, root: str, version: str) -> None:
+    """Store a committed main version's title weights, sorted by term, and its groups' members, sorted by group."""
+    documents, postings, stats = (pub.read_version(spark, root, "main", version, part) for part in ("documents", "postings", "stats"))
+    grouped = [t for types in ch.GROUP_DOCUMENTS.values() for t in types]
+    members = (documents.where(F.col("contenttypeid").isin(grouped))
+               .select(F.col("contenttypeid").cast("bigint"), "groupid", "id", "isfirst"))
+    for name, order, make in (("titles", ["term", "id"], lambda: title_weights(documents, postings, stats)),
+                              ("members", ["contenttypeid", "groupid", "id"], lambda: members)):
+        path = f"{pub.version_path(root, 'main', version)}/{name}"
+        if not pub.has_output(spark, path, "parquet"):
+            make().repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
+def read_lookup(spark, root: str, name: str) -> DataFrame:
+    """One of the active main version's ``LOOKUPS``."""
+    return spark.read.parquet(f"{pub.version_path(root, 'main', pub.active_version(spark, root, 'main'))}/{name}")
+
+
 def rebuild_main(tables, root: str, analyzer: Analyzer = PLAIN, activate: bool = True,
                  articles: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Nightly build of every source into a new main version; returns (version, per-type rows).
@@ -142,6 +167,7 @@ def rebuild_main(tables, root: str, analyzer: Analyzer = PLAIN, activate: bool =
     marks_path = pub.version_path(root, "main", version) + "/marks"
     if not pub.has_output(spark, marks_path, "parquet"):
         marks.withColumn("cutoff", F.lit(cutoff).cast("bigint")).write.mode("overwrite").parquet(marks_path)
+    write_lookups(spark, root, version)
     if activate:
         pub.activate_version(spark, root, "main", version)
     stats = written.groupBy("contenttypeid").agg(F.count(F.lit(1)).cast("bigint").alias("documents"))
@@ -181,3 +207,50 @@ def refresh_delta(tables, log: DataFrame, root: str, cutoff: int = 0, marks: Dat
     written = pub.read_version(spark, root, "delta", version)
     written_kill = pub.read_version(spark, root, "delta", version, "killlist")
     return version, refresh_rows(written, written_kill)
+
+
+CHANGE_COLUMNS = ["id", "contenttypeid", "version", "in_delta", "killed", "groupid", "grouptitle", "keywordtext"]
+
+
+def current_marks(tables) -> DataFrame:
+    """Each searchable type's largest primary id among its current documents, articles included."""
+    return ch.high_water_mark(searchable_sources(tables, article_documents(tables)).select("contenttypeid", "primaryid"))
+
+
+def publish_changes(tables, log: DataFrame, root: str, kind: str, version: str, cutoff: int = 0, marks: DataFrame | None = None,
+                    analyzer: Analyzer = PLAIN) -> None:
+    """Publish the documents, postings and kill list of everything that ``log`` touches after ``cutoff``, of every type.
+
+    Each document and killed id carries its newest event as ``version``.
+    Documents keep their text as written; the postings are made from the
+    cleaned text.  The version is tied to its main build by the cutoff, and
+    publishing it again writes nothing new.
+    """
+    spark = tables.spark
+    if pub.is_committed(spark, root, kind, version):
+        return
+    dirty = checkpointed(ch.dirty_keys(log, tables, cutoff))
+    newest = dirty.select(pack_key("primaryid", F.col("contenttypeid")).alias("id"), "version")
+    docs = changed_documents(tables, dirty, article_documents(tables)).join(newest, "id")
+    killed = (dirty.join(current_marks(tables) if marks is None else marks, "contenttypeid").where(F.col("primaryid") <= F.col("maxprimaryid"))
+              .select(pack_key("primaryid", F.col("contenttypeid")).alias("id"), "version"))
+    pub.publish_index(docs, None, root, kind, version=version, kill=killed, info={"cutoff": cutoff}, activate=True,
+                      derive=lambda written: (index_postings(written, analyzer), {"stats": field_statistics(written, analyzer)}))
+
+
+def changed_rows(docs: DataFrame, killed: DataFrame) -> DataFrame:
+    """One row per changed id: whether a current document replaces it, whether its old version is hidden, and the document."""
+    current = docs.select("id", F.col("version").alias("_v"), "groupid", "grouptitle", "keywordtext", F.lit(True).alias("_in"))
+    hidden = killed.select("id", F.col("version").alias("_k"), F.lit(True).alias("_out"))
+    return current.join(hidden, "id", "full").select(
+        "id", F.pmod("id", F.lit(64)).cast("bigint").alias("contenttypeid"), F.greatest("_v", "_k").alias("version"),
+        F.coalesce("_in", F.lit(False)).alias("in_delta"), F.coalesce("_out", F.lit(False)).alias("killed"), "groupid", "grouptitle", "keywordtext")
+
+
+def refresh_all_types(tables, log: DataFrame, root: str, cutoff: int = 0, marks: DataFrame | None = None) -> DataFrame:
+    """Refresh the delta of every searchable type, articles and both threads of a merge included; returns its rows."""
+    spark = tables.spark
+    top = log.agg(F.max("seq").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    version = f"c{cutoff:020d}-s{int(top['s'] or 0):020d}-n{int(top['n']):012d}-all"
+    publish_changes(tables, log, root, "delta", version, cutoff, marks)
+    return changed_rows(*(pub.read_version(spark, root, "delta", version, part) for part in ("documents", "killlist")))

@@ -73,3 +73,19 @@ class ForumTables:
     @cached_property
     def changelog(self) -> DataFrame:
         return self.table("changelog")
+
+    @cached_property
+    def reindexlog(self) -> DataFrame:
+        return self.table("reindexlog")
+
+    @cached_property
+    def cmsarticle(self) -> DataFrame:
+        return self.table("cmsarticle")
+
+    @cached_property
+    def cmsnode(self) -> DataFrame:
+        return self.table("cmsnode")
+
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        return self.table("dictionary")
