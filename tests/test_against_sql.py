@@ -62,6 +62,11 @@ CASES = [
     (jobs.refresh_post_delta, ch.REFRESHED_POST_IDS),
     (jobs.high_water_marks, ch.HIGH_WATER_MARKS),
     (jobs.build_statistics, ch.BUILD_STATISTICS),
+    (jobs.article_documents, dc.ARTICLE_DOCUMENTS),
+    (jobs.refreshed_items, ch.CHANGED_ITEMS),
+    (jobs.stream_changed_items, ch.CHANGED_ITEM_VERSIONS),
+    (jobs.group_event_documents, ch.GROUP_EVENT_DOCUMENTS),
+    (jobs.unfindable_items, se.UNFINDABLE_ITEMS),
     (jobs.member_posts, se.MEMBER_POSTS),
     (jobs.title_ordinals, se.TITLE_ORDINALS),
 ]

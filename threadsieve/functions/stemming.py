@@ -270,6 +270,19 @@ def stem_arrays(arrays):
     return arrays.map(lambda tokens: None if tokens is None else [stem(t) for t in tokens])
 
 
+def base_or_stem_arrays(forms: dict):
+    """``stem_arrays`` for a dictionary: listed forms become their base, other tokens their stem."""
+    def convert(arrays):
+        known = dict(forms)
+
+        def term(token):
+            if token not in known:
+                known[token] = stem_word(token)
+            return known[token]
+        return arrays.map(lambda tokens: None if tokens is None else [term(t) for t in tokens])
+    return convert
+
+
 def stem_word(token: str) -> str:
     """Stem a lower-case token: Porter for a-z words, Russian for а-я words, of 4+ characters."""
     if token is None:

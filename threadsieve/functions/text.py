@@ -7,6 +7,10 @@ character (accented Latin letters included) separates words.
 
 from __future__ import annotations
 
+import json
+import os
+from collections import defaultdict
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,8 +45,23 @@ def normalize_query(col) -> Column:
     return F.replace(F.trim(c), F.lit("-"), F.lit(""))
 
 
-def _java_quote(text: str) -> str:
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+def _pattern_text(text: str) -> str:
+    """A pattern for literal text in which a space stands for a run of spaces."""
+    return "".join(" +" if ch == " " else "\\" + ch if ch in r"\^$.|?*+()[]{}&-~#" else ch for ch in text)
+
+
+def _phrase_pattern(phrases: list[str]) -> str:
+    """A pattern for any of the phrases, the longest first; equal beginnings are written and tried once."""
+    by_letter = defaultdict(list)
+    for phrase in phrases:
+        if phrase:
+            by_letter[phrase[0]].append(phrase)
+    branches = []
+    for group in by_letter.values():
+        start = os.path.commonprefix(group)
+        rest = [phrase[len(start):] for phrase in group]
+        branches.append(_pattern_text(start) + (_phrase_pattern(rest) + "?" * ("" in rest) if any(rest) else ""))
+    return "(?:" + "|".join(branches) + ")"
 
 
 def exceptions_expression(col, exceptions) -> Column:
@@ -50,32 +69,18 @@ def exceptions_expression(col, exceptions) -> Column:
 
     Occurrences must be bounded by non-word characters or the text's ends; the
     longest phrase wins, matches run left to right without overlap, case is
-    ignored and a space in a phrase matches a run of spaces.  One regular
-    expression finds all phrases in a single pass; each match is wrapped in
-    private-use markers that say which phrase matched, and a second pass swaps
-    each marked match for its keyword.
+    ignored and a space in a phrase matches a run of spaces.  All phrases form
+    one pattern that branches letter by letter, so a text is searched once
+    however many there are; each match is then looked up in a map.
     """
-    items = sorted(((src.lower(), dst.lower()) for src, dst in dict(exceptions).items() if src.strip()),
-                   key=lambda kv: -len(kv[0]))
-    c = _col(col)
-    if not items:
-        return c
-    if len(items) > 6000:
-        raise ValueError("too many exception phrases for one pass")
-    alternatives = []
-    for src, _ in items:
-        words = src.split()
-        alternatives.append("(" + " +".join(_java_quote(w) for w in words) + ")")
-    boundary_before = f"(?<![{WORD_CLASS}ё])"
-    boundary_after = f"(?![{WORD_CLASS}ё])"
-    pattern = "(?iu)" + boundary_before + "(?:" + "|".join(alternatives) + ")" + boundary_after
-    n = len(items)
-    markers = [chr(0xE000 + i) for i in range(n + 1)]
-    # Non-participating groups expand to nothing, so the phrase text lands between
-    # marker i and marker i+1 for the i-th alternative.
-    replacement = markers[0] + "".join(f"${i + 1}" + markers[i + 1] for i in range(n))
-    c = F.regexp_replace(c, pattern, replacement)
-    for i, (_, keyword) in enumerate(items):
-        marked = ("".join(markers[: i + 1]) + f"[^{markers[0]}-{markers[-1]}]+" + "".join(markers[i + 1:]))
-        c = F.regexp_replace(c, marked, keyword.replace("\\", "\\\\").replace("$", "\\$"))
-    return c
+    keywords = {" ".join(src.lower().split()): dst.lower() for src, dst in dict(exceptions).items() if src.strip()}
+    if not keywords:
+        return _col(col)
+    pattern = f"(?iu)(?<![{WORD_CLASS}ё]){_phrase_pattern(sorted(keywords))}(?![{WORD_CLASS}ё])"
+    known = F.from_json(F.lit(json.dumps(keywords)), "map<string,string>")
+
+    def replaced(text: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                            lambda match: F.element_at(known, F.regexp_replace(F.lower(match), " +", " ")))
+        return F.array_join(F.zip_with(F.split(text, pattern), found, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit("")))), "")
+    return F.transform(F.array(_col(col)), replaced)[0]

@@ -36,6 +36,7 @@ from threadsieve.plans.word_runs import search_word_runs
 from threadsieve.session import index_root
 from threadsieve.sources import feed as fd
 from threadsieve.sources import publish as pub
+from threadsieve.sources.dictionaries import dictionary_analyzer, site_dictionaries
 from threadsieve.sources.ranged_scan import ranged_scan
 from threadsieve.sources.tables import ForumTables
 
@@ -250,6 +251,23 @@ def post_postings(spark, folder):
         "id", F.col("contenttypeid").cast("bigint"), "field", "term", "tf", "positions")
 
 
+def postings_with_site_dictionaries(spark, folder):
+    """Postings of all searchable content, analysed with the site's own word lists, which the index keeps."""
+    t = _tables(spark, folder)
+    lists = site_dictionaries(t.dictionary)
+    analyzer = dictionary_analyzer(lists)
+    root = output_root(spark, folder) + "/dictionary-index"
+    version = pub.publish_index(dc.searchable_sources(t), None, root, "main", parts={"dictionaries": lists}, derive=lambda written: (
+        an.index_postings(written, analyzer), {"stats": an.field_statistics(written, analyzer)}))
+    return pub.read_version(spark, root, "main", version, "postings").select(
+        "id", F.col("contenttypeid").cast("bigint"), "field", "term", "tf", "positions")
+
+
+def site_word_lists(spark, folder):
+    """The site's stopwords, exceptions and word forms as clean tables."""
+    return site_dictionaries(_tables(spark, folder).dictionary)
+
+
 # Matching and filters ------------------------------------------------------------
 
 def posts_matching_any(spark, folder, text="router firmware nicht"):
@@ -577,3 +595,13 @@ def stream_post_delta(spark, folder, cutoff=0):
     docs = pub.read_version(spark, root, "delta", version)
     kill = pub.read_version(spark, root, "delta", version, "killlist")
     return ix.refresh_rows(docs, kill)
+
+
+def stream_changed_items(spark, folder):
+    """The index of every type kept fresh by a stream over the reindex log; each changed item's newest version."""
+    from threadsieve.streaming.changes import newest_changes, stream_changes
+
+    t = _tables(spark, folder)
+    root = output_root(spark, folder) + "/change-stream"
+    stream_changes(spark, t, folder, root, root + "/checkpoint", pattern="reindexlog*.parquet").awaitTermination()
+    return newest_changes(spark, root)

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from threadsieve.constants import TEXT_FIELDS
 from threadsieve.functions.cleaning import DEFAULT_RULES, CleaningRules
-from threadsieve.functions.stemming import stem_arrays, stem_series
+from threadsieve.functions.stemming import base_or_stem_arrays, stem_arrays, stem_series
 from threadsieve.functions.text import exceptions_expression, normalize_query, token_array
 
 # Dictionaries shipped as defaults of the analyser's optional steps.
@@ -141,20 +141,28 @@ def apply_wordforms(tokens: DataFrame, wordforms=DEFAULT_WORDFORMS, stem: bool =
             .select("id", "field", "pos", F.col("stem").alias("term"), "mapped"))
 
 
+def _in_place(analyzer: Analyzer) -> bool:
+    """Whether the analyser needs no table of word forms to be joined."""
+    return analyzer.stem and not isinstance(analyzer.wordforms, DataFrame)
+
+
 def _stemmed_in_place(arrays: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per token of ``toks`` with its position and stem, stopwords dropped, other columns kept.
 
-    The arrays are stemmed where they are, so no token is shuffled or joined.
+    The arrays are stemmed where they are, so no token is shuffled or joined;
+    listed word forms become their base instead.
     """
+    convert = (F.pandas_udf(base_or_stem_arrays(dict(analyzer.wordforms)), ArrayType(StringType())).asNondeterministic()
+               if analyzer.wordforms else stem_tokens)
     keep = [c for c in arrays.columns if c != "toks"]
-    pairs = arrays.withColumn("stems", stem_tokens("toks")).select(*keep, F.posexplode(F.arrays_zip("toks", "stems")).alias("p", "t"))
+    pairs = arrays.withColumn("stems", convert("toks")).select(*keep, F.posexplode(F.arrays_zip("toks", "stems")).alias("p", "t"))
     tokens = pairs.select(*keep, (F.col("p") + 1).cast("int").alias("pos"), F.col("t.toks").alias("term"), F.col("t.stems").alias("stem"))
     return remove_stopwords(tokens, analyzer.stopwords).withColumn("term", F.col("stem")).drop("stem")
 
 
 def index_tokens(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
     """Tokens after every analyser step: (id, field, pos, term) with index terms."""
-    if analyzer.stem and not analyzer.wordforms:
+    if _in_place(analyzer):
         arrays = field_text(docs, analyzer).select("id", "field", token_array("text").alias("toks"))
         return _stemmed_in_place(arrays, analyzer).select("id", "field", "pos", "term")
     tokens = remove_stopwords(tokenize(docs, analyzer), analyzer.stopwords)
@@ -185,7 +193,7 @@ def index_postings(docs: DataFrame, analyzer: Analyzer = PLAIN) -> DataFrame:
     search reads only the postings of its terms and needs no join for scoring.
     """
     arrays = field_arrays(docs, analyzer, INDEX_CARRY)
-    if analyzer.stem and not analyzer.wordforms:
+    if _in_place(analyzer):
         tokens = _stemmed_in_place(arrays, analyzer)
     else:
         tokens = arrays.select("id", *INDEX_CARRY, "field", "dl",

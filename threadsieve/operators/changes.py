@@ -209,8 +209,8 @@ def touched_groups(log: DataFrame) -> DataFrame:
     survivors = (events.where((F.col("op") == "merge") & F.col("survivorid").isNotNull())
                  .select("contenttypeid", F.col("survivorid").alias("groupid"), F.lit(False).alias("ended")))
     groups = named.unionByName(survivors).groupBy("contenttypeid", "groupid").agg(F.max("ended").alias("ended"))
-    held = F.create_map(*[x for t, types in GROUP_DOCUMENTS.items() for x in (F.lit(t).cast("bigint"), F.array(*map(F.lit, types)))])
-    return groups.select(F.explode(held[F.col("contenttypeid").cast("bigint")]).cast("bigint").alias("contenttypeid"), F.col("groupid").cast("bigint"), "ended")
+    held = F.create_map(*[x for t, types in GROUP_DOCUMENTS.items() for x in (F.lit(t).cast("bigint"), F.array(*(F.lit(d).cast("bigint") for d in types)))])
+    return groups.select(F.explode(held[F.col("contenttypeid").cast("bigint")]).alias("contenttypeid"), F.col("groupid").cast("bigint"), "ended")
 
 
 def group_fanout(log: DataFrame, members: DataFrame) -> DataFrame:

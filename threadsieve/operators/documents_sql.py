@@ -131,3 +131,16 @@ FROM (SELECT DISTINCT postid, threadid FROM post)
 THREAD_PREFIX_HASHES = f"SELECT threadid, prefixid, {crc32_sql('prefixid')} AS prefixcrc FROM thread"
 
 DISTINCT_POST_ROWS = "SELECT * FROM post"
+
+ARTICLE_DOCUMENTS = """
+WITH n AS (SELECT DISTINCT ON (contentid) * FROM cmsnode WHERE contenttypeid = 10 ORDER BY contentid, nodeid DESC),
+tags AS (SELECT contentid, list_sort(list(DISTINCT tagid)) AS taglist
+         FROM tagcontent WHERE contenttypeid = 10 GROUP BY contentid)
+SELECT a.contentid * 64 + 10 AS id, 10::BIGINT AS contenttypeid, a.contentid AS primaryid, a.contentid AS groupid,
+       n.publishdate AS dateline, n.publishdate AS groupdateline, n.userid, NULL::BIGINT AS groupuserid,
+       lower(n.title) AS grouptitle, lower(a.pagetext) AS keywordtext, tags.taglist, 1::BIGINT AS visible,
+       0::BIGINT AS groupparentid, false AS deleted, true AS isfirst, n.title AS grouptitlesort,
+       u.username AS usernamesort, u.username AS groupusernamesort
+FROM cmsarticle a JOIN n ON n.contentid = a.contentid LEFT JOIN forumuser u ON u.userid = n.userid
+LEFT JOIN tags ON tags.contentid = a.contentid
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadsieve.operators import filters as flt
-from threadsieve.operators.analysis import PLAIN, Analyzer, query_terms_frame
+from threadsieve.operators.analysis import query_terms_frame
 from threadsieve.operators.ranking import group_key, site_limit, term_weights
 from threadsieve.plans.search import IndexSnapshot
 
@@ -27,7 +27,7 @@ def limit_per_key(rows: DataFrame, key: str, order: list, limit: int, spread_by:
     return ranked.where(F.col("rank") <= limit)
 
 
-def search_batch(index: IndexSnapshot, queries: DataFrame, types=None, limit: int | None = None, analyzer: Analyzer = PLAIN) -> DataFrame:
+def search_batch(index: IndexSnapshot, queries: DataFrame, types=None, limit: int | None = None) -> DataFrame:
     """Answer every row of ``queries`` (queryid, text) as a search of its own with default criteria.
 
     Returns (queryid, rank, id, contenttypeid, groupid, weight).  A term's
@@ -36,7 +36,7 @@ def search_batch(index: IndexSnapshot, queries: DataFrame, types=None, limit: in
     that are null, blank or without terms have no rows.
     """
     spark = queries.sparkSession
-    terms = query_terms_frame(spark, queries.select("queryid", F.col("text").alias("q")), analyzer, key_cols=("queryid",))
+    terms = query_terms_frame(spark, queries.select("queryid", F.col("text").alias("q")), index.analyzer, key_cols=("queryid",))
     sets = terms.groupBy("queryid").agg(F.array_join(F.array_sort(F.collect_set("term")), " ").alias("qkey"))
     qterms = sets.select("qkey").distinct().select("qkey", F.explode(F.split("qkey", " ")).alias("term"))
 

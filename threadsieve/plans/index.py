@@ -221,36 +221,35 @@ def publish_changes(tables, log: DataFrame, root: str, kind: str, version: str,
                     analyzer: Analyzer = PLAIN) -> None:
     """Publish the documents, postings and kill list of everything that ``log`` touches after ``cutoff``, of every type.
 
-    Each document and killed id carries its newest event as ``version``.
-    Documents keep their text as written; the postings are made from the
-    cleaned text.  The version is tied to its main build by the cutoff, and
-    publishing it again writes nothing new.
+    The part ``changes`` lists every touched id with its newest event as
+    ``version`` and whether its old version is hidden, so that readers also
+    learn of documents that are gone.  Documents keep their text as written;
+    the postings are made from the cleaned text.  The version is tied to its
+    main build by the cutoff, and publishing it again writes nothing new.
     """
-    spark = tables.spark
-    if pub.is_committed(spark, root, kind, version):
+    if pub.is_committed(tables.spark, root, kind, version):
         return
     dirty = checkpointed(ch.dirty_keys(log, tables, cutoff))
-    newest = dirty.select(pack_key("primaryid", F.col("contenttypeid")).alias("id"), "version")
-    docs = changed_documents(tables, dirty, article_documents(tables)).join(newest, "id")
-    killed = (dirty.join(current_marks(tables) if marks is None else marks, "contenttypeid").where(F.col("primaryid") <= F.col("maxprimaryid"))
-              .select(pack_key("primaryid", F.col("contenttypeid")).alias("id"), "version"))
-    pub.publish_index(docs, None, root, kind, version=version, kill=killed, info={"cutoff": cutoff}, activate=True,
+    marks = current_marks(tables) if marks is None else marks
+    changes = dirty.join(marks, "contenttypeid", "left").select(
+        pack_key("primaryid", F.col("contenttypeid")).alias("id"), "version",
+        F.coalesce(F.col("primaryid") <= F.col("maxprimaryid"), F.lit(False)).alias("killed"))
+    pub.publish_index(changed_documents(tables, dirty, article_documents(tables)), None, root, kind, version=version,
+                      kill=changes.where("killed").select("id"), info={"cutoff": cutoff}, parts={"changes": changes},
                       derive=lambda written: (index_postings(written, analyzer), {"stats": field_statistics(written, analyzer)}))
 
 
-def changed_rows(docs: DataFrame, killed: DataFrame) -> DataFrame:
-    """One row per changed id: whether a current document replaces it, whether its old version is hidden, and the document."""
-    current = docs.select("id", F.col("version").alias("_v"), "groupid", "grouptitle", "keywordtext", F.lit(True).alias("_in"))
-    hidden = killed.select("id", F.col("version").alias("_k"), F.lit(True).alias("_out"))
-    return current.join(hidden, "id", "full").select(
-        "id", F.pmod("id", F.lit(64)).cast("bigint").alias("contenttypeid"), F.greatest("_v", "_k").alias("version"),
-        F.coalesce("_in", F.lit(False)).alias("in_delta"), F.coalesce("_out", F.lit(False)).alias("killed"), "groupid", "grouptitle", "keywordtext")
+def changed_rows(docs: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
+    """One row per changed id that a current document replaces or whose old version is hidden, with that document."""
+    current = docs.select("id", *keys, "groupid", "grouptitle", "keywordtext", F.lit(True).alias("found"))
+    rows = changes.join(current, ["id", *keys], "left").withColumn("in_delta", F.coalesce("found", F.lit(False)))
+    typed = rows.withColumn("contenttypeid", F.pmod("id", F.lit(64)).cast("bigint"))
+    return typed.where(F.col("in_delta") | F.col("killed")).select(*CHANGE_COLUMNS)
 
 
 def refresh_all_types(tables, log: DataFrame, root: str, cutoff: int = 0, marks: DataFrame | None = None) -> DataFrame:
     """Refresh the delta of every searchable type, articles and both threads of a merge included; returns its rows."""
-    spark = tables.spark
     top = log.agg(F.max("seq").alias("s"), F.count(F.lit(1)).alias("n")).first()
     version = f"c{cutoff:020d}-s{int(top['s'] or 0):020d}-n{int(top['n']):012d}-all"
     publish_changes(tables, log, root, "delta", version, cutoff, marks)
-    return changed_rows(*(pub.read_version(spark, root, "delta", version, part) for part in ("documents", "killlist")))
+    return changed_rows(*(pub.read_version(tables.spark, root, "delta", version, part) for part in ("documents", "changes")))

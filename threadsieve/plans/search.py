@@ -61,23 +61,27 @@ class IndexSnapshot:
 
     Postings are stored per content type and sorted by term, and each row carries
     its document's field length and visibility, so a search reads only the
-    postings of its terms and the statistics rows of its types.
+    postings of its terms and the statistics rows of its types.  ``analyzer`` is
+    the one that made the postings, so that queries are analysed alike.
     """
 
     documents: DataFrame
     postings: DataFrame
     stats: DataFrame
+    analyzer: Analyzer = PLAIN
 
 
 def open_index(spark, root: str, kind: str = "main") -> IndexSnapshot:
     """The active version of a published index under ``root``."""
     from threadsieve.sources import publish as pub
+    from threadsieve.sources.dictionaries import dictionary_analyzer
 
     version = pub.active_version(spark, root, kind)
     if version is None:
         raise RuntimeError(f"no active {kind} index under {root}")
-    return IndexSnapshot(*(pub.read_version(spark, root, kind, version, part)
-                           for part in ("documents", "postings", "stats")))
+    lists = "dictionaries" in pub.commit_info(spark, root, kind, version)["schemas"]
+    return IndexSnapshot(*(pub.read_version(spark, root, kind, version, part) for part in ("documents", "postings", "stats")),
+                         analyzer=dictionary_analyzer(pub.read_version(spark, root, kind, version, "dictionaries")) if lists else PLAIN)
 
 
 def open_live_index(spark, root: str) -> IndexSnapshot:
@@ -162,6 +166,7 @@ def search(docs: DataFrame | None, criteria: Criteria = Criteria(), analyzer: An
     """
     if index is not None:
         docs = index.documents
+        analyzer = index.analyzer if analyzer is PLAIN else analyzer
     d = flt.filter_live(docs, criteria.visible_only)
     d = flt.filter_content_types(d, criteria.types)
     scored = _scored(d, criteria, analyzer, index)

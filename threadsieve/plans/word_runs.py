@@ -38,14 +38,14 @@ def longest_runs(positions: DataFrame, terms: list[tuple[int, str]]) -> DataFram
     return runs.groupBy("id", "shift", "run").count().groupBy("id").agg(F.max("count").alias("run"))
 
 
-def search_word_runs(index: IndexSnapshot, text: str | None, types=None, limit: int | None = None, analyzer: Analyzer = PLAIN) -> DataFrame:
+def search_word_runs(index: IndexSnapshot, text: str | None, types=None, limit: int | None = None) -> DataFrame:
     """(rank, id, contenttypeid, groupid, run, weight): the longest run first, then relevance, then the lower id.
 
     Each thread, blog or discussion keeps its hit with the longest run, then
     the highest weight.  A text without terms finds nothing.
     """
     spark = index.documents.sparkSession
-    terms = terms_in_order(spark, text, analyzer)
+    terms = terms_in_order(spark, text, index.analyzer)
     if not terms:
         return spark.createDataFrame([], _RESULT)
     body = F.col("contenttypeid").isin(flt.content_type_ids(types)) & (F.col("field") == "keywordtext")

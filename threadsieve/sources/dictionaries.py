@@ -7,9 +7,12 @@ hold ``form > base`` lines.  Each becomes a clean, distinct DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadsieve.functions.text import token_array
+from threadsieve.operators.analysis import Analyzer
+
 
 def _lines(spark: SparkSession, paths) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -88,3 +91,40 @@ def merge_wordforms(spark: SparkSession, paths, out_path: str | None = None) ->
         merged.write.mode("overwrite").parquet(out_path)
         return spark.read.parquet(out_path).orderBy("form")
     return merged
+
+
+def site_dictionaries(lines: DataFrame) -> DataFrame:
+    """The site's word lists from a table of their lines: (kind, entry, value).
+
+    ``lines`` has (lineid, kind, line) with kind 'stopwords' (a word),
+    'exceptions' (``phrase => keyword``) or 'wordforms' (``form > base``).
+    Words, forms and bases stand as the single token that texts yield for them;
+    lines that lack a part, or yield no or several tokens, are skipped.  Of
+    lines for the same entry the one with the lowest lineid counts.
+    """
+    def trimmed(text: Column) -> Column:
+        return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+    def token(text: Column) -> Column:
+        return F.when(F.size(token_array(text)) == 1, token_array(text)[0])
+
+    line, none = F.lower("line"), F.lit(None).cast("string")
+    parts = F.when(F.col("kind") == "exceptions", F.split(line, "=>", 2)).when(F.col("kind") == "wordforms", F.split(line, ">", 2)).otherwise(F.array(line))
+    left, right = trimmed(F.get("parts", F.lit(0))), trimmed(F.get("parts", F.lit(1)))
+    read = lines.select("lineid", "kind", parts.alias("parts")).select(
+        "lineid", "kind", left.alias("left"), right.alias("right"))
+    phrase = F.when(F.length("left") > 0, F.regexp_replace("left", " +", " "))
+    read = read.select("lineid", F.regexp_replace("kind", "s$", "").alias("kind"),
+                       F.when(F.col("kind") == "exceptions", phrase).otherwise(token(F.col("left"))).alias("entry"),
+                       F.when(F.col("kind") == "exceptions", F.when(F.length("right") > 0, F.col("right")))
+                       .when(F.col("kind") == "wordforms", token(F.col("right"))).otherwise(none).alias("value"))
+    usable = read.where(F.col("entry").isNotNull() & (F.col("value").isNotNull() | (F.col("kind") == "stopword")))
+    return usable.groupBy("kind", "entry").agg(F.min_by("value", "lineid").alias("value"))
+
+
+def dictionary_analyzer(rows: DataFrame, **settings) -> Analyzer:
+    """An analyser that uses the lists of a (kind, entry, value) table; hand-kept lists fit in memory."""
+    lists = {"stopword": {}, "exception": {}, "wordform": {}}
+    for row in rows.collect():
+        lists[row["kind"]][row["entry"]] = row["value"]
+    return Analyzer(exceptions=lists["exception"] or None, stopwords=sorted(lists["stopword"]) or None, wordforms=lists["wordform"] or None, **settings)

@@ -129,11 +129,23 @@ def commit_info(spark: SparkSession, root: str, kind: str, version: str) -> dict
     return json.loads(row["value"])
 
 
+def _reader(spark: SparkSession, root: str, kind: str, version: str, part: str):
+    schema = commit_info(spark, root, kind, version).get("schemas", {}).get(part)
+    return spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else spark.read
+
+
 def read_version(spark: SparkSession, root: str, kind: str, version: str, part: str = "documents") -> DataFrame:
     """One part of a committed version, read with the schema it was written with."""
-    schema = commit_info(spark, root, kind, version).get("schemas", {}).get(part)
-    reader = spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else spark.read
-    return reader.parquet(version_path(root, kind, version) + "/" + part)
+    return _reader(spark, root, kind, version, part).parquet(version_path(root, kind, version) + "/" + part)
+
+
+def read_versions(spark: SparkSession, root: str, kind: str, versions: list[str], part: str = "documents") -> DataFrame:
+    """One part of several committed versions in one scan, with the version of each row as ``batch``."""
+    rows = _reader(spark, root, kind, versions[-1], part).option("recursiveFileLookup", True).parquet(
+        *(f"{version_path(root, kind, version)}/{part}" for version in versions))
+    rows = rows.withColumn("batch", F.regexp_extract("_metadata.file_path", "/v=([^/]+)/", 1))
+    # Folders of several versions do not form one partitioned table, so the type comes from the id.
+    return rows.withColumn("contenttypeid", F.pmod("id", F.lit(64)).cast("bigint")) if "contenttypeid" in rows.columns else rows
 
 
 def read_active(spark: SparkSession, root: str, kind: str = "main", part: str = "documents") -> DataFrame | None:
