@@ -32,6 +32,7 @@ from threadsieve.plans import search as se
 from threadsieve.plans import similar as sim
 from threadsieve.plans.audit import unsearchable_items
 from threadsieve.plans.batch import search_batch
+from threadsieve.plans.report import build_report
 from threadsieve.plans.word_runs import search_word_runs
 from threadsieve.session import index_root
 from threadsieve.sources import feed as fd
@@ -542,6 +543,12 @@ def rebuild_main_index(spark, folder):
     return rows
 
 
+def reported_build(spark, folder, step: int = 1000):
+    """A full build's source rows, documents and postings per content type and key range."""
+    report, _ = build_report(_tables(spark, folder), output_root(spark, folder), step)
+    return report
+
+
 def refresh_post_delta(spark, folder, cutoff=0):
     """Five-minute refresh of the post delta and kill list."""
     t = _tables(spark, folder)
