@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadsieve.llm.expressions import count_kind, matches, overlaps, span_list
+from threadsieve.llm.expressions import apart_from, bind, count_kind, matches, span_list
 from threadsieve.llm.lineage import cut
 
 ASSIGN = (r"(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]"
@@ -38,7 +38,7 @@ def _candidates(text: Column) -> Column:
         F.filter(F.when(text.contains("AKIA"), matches(text, ACCESS, "access", 1)).otherwise(F.array()), lambda s: F.length(s["value"]) >= 18),
         matches(text, HEX, "hex", 2),
     )
-    spans = F.transform(F.array(base), lambda b: F.concat(b, F.filter(matches(text, OPAQUE, "opaque", 3), lambda s: ~overlaps(s, b))))[0]
+    spans = bind(base, lambda b: F.concat(b, bind(matches(text, OPAQUE, "opaque", 3), lambda opaque: apart_from(opaque, b))))
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["rank"].alias("rank"),
         F.sha2(_secret(s), 256).alias("secret_sha256")))

@@ -14,6 +14,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadsieve.llm.expressions import bind
+
 #: Spellings that licence texts use alike, each with the form that stands for both.
 SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "authorisation": "authorization", "authorised": "authorized",
@@ -81,7 +83,9 @@ def _paragraphs(lines: Column) -> Column:
     places = F.sequence(F.lit(0), F.size(lines) - 1)
     starts = F.filter(places, lambda i: ~blank(i) & (blank(i - 1) | (i == 0)))
     ends = F.filter(places, lambda i: ~blank(i) & blank(i + 1))
-    several = F.filter(F.arrays_zip(starts.alias("first"), ends.alias("last")), lambda p: (p["last"] > p["first"]) & (F.size(starts) > 1))
+    # A lambda computes all that it names anew for each element, so what concerns the whole text stays outside.
+    several = bind(F.arrays_zip(starts.alias("first"), ends.alias("last")), lambda all_of_them: F.when(
+        F.size(all_of_them) > 1, F.filter(all_of_them, lambda p: p["last"] > p["first"])).otherwise(F.slice(all_of_them, F.lit(1), F.lit(0))))
     return F.transform(several, lambda p: _place("paragraph", p["first"] + 1, F.array(canonical_text(F.slice(lines, p["first"] + 1, p["last"] - p["first"] + 1)))))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadsieve.llm.expressions import bind, count_kind, matches, overlaps, span_list
+from threadsieve.llm.expressions import apart_from, bind, count_kind, matches, running, span_list
 
 #: Kinds in report order with their patterns.  ``\G`` lets a match begin where the last one ended.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -83,21 +83,30 @@ def _other_spans(text: Column) -> Column:
     )
 
 
-def _scored(text: Column, spans: Column) -> Column:
+def _slice(raw: Column, begin: Column, end: Column) -> Column:
+    """Text between two byte offsets; unlike places in code points, these are found without reading what lies before."""
+    return F.substring(raw, begin + 1, end - begin).cast("string")
+
+
+def _scored(raw: Column, spans: Column) -> Column:
+    """Spans with their score; ``raw`` is the text's bytes, of which a character has four at most."""
     def score(s: Column) -> Column:
         base, words = F.lit(None).cast("double"), F.lit(None).cast("string")
         for kind, value in SCORES.items():
             base = F.when(s["kind"] == kind, value).otherwise(base)
             words = F.when(s["kind"] == kind, rf"(?i)\b(?:{CONTEXT_WORDS[kind]})").otherwise(words)
-        before = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        nearby = F.concat_ws(" ", F.substring(text, before + 1, s["start"] - before), F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS)))
+        before = _slice(raw, F.greatest(s["at"] - 4 * CONTEXT_CHARS, F.lit(0)), s["at"])
+        after = _slice(raw, s["to"], s["to"] + 4 * CONTEXT_CHARS)
+        nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
         total = F.round(F.least(F.lit(1.0), base + F.when(F.regexp_like(nearby, words), CONTEXT_BONUS).otherwise(0.0)), 2)
-        return F.struct(*(s[name].alias(name) for name in ("start", "end", "kind", "rank", "value")), total.alias("score"))
+        return F.struct(*(s[name].alias(name) for name in ("start", "end", "at", "to", "kind", "rank", "value")), total.alias("score"))
     return F.transform(spans, score)
 
 
 def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with a column ``personal_data``: spans ``(start, end, kind, rank, value, score)`` in code points.
+    """``docs`` with a column ``personal_data``: spans ``(start, end, at, to, kind, rank, value, score)``.
+
+    ``start`` and ``end`` count code points, ``at`` and ``to`` bytes of the UTF-8 text.
 
     E-mail addresses, IPv4 addresses, card numbers that pass the Luhn check and
     international phone numbers are always reported.  Account numbers (mod 97),
@@ -108,25 +117,27 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
 
-    def both(base: Column) -> Column:
-        others = F.filter(_other_spans(text), lambda s: ~overlaps(s, base))
-        return F.concat(_scored(text, base), F.filter(_scored(text, others), lambda s: s["score"] >= MIN_SCORE))
-    return docs.withColumn("personal_data", bind(_base_spans(text), both))
+    def both(found: Column) -> Column:
+        others = bind(_other_spans(text), lambda other: apart_from(other, found["base"]))
+        return F.concat(_scored(found["raw"], found["base"]), F.filter(_scored(found["raw"], others), lambda s: s["score"] >= MIN_SCORE))
+    return docs.withColumn("personal_data", bind(F.struct(_base_spans(text).alias("base"), text.cast("binary").alias("raw")), both))
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans become one."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-
-    def step(done: Column, s: Column) -> Column:
-        fresh = F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] < done["at"], done["parts"]).otherwise(F.array_append(done["parts"], fresh)).alias("parts"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, step, finish)).otherwise(text)
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["at"].alias("at"), s["to"].alias("to"), s["kind"].alias("kind"))))
+
+    def joined(found: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(found["ends"], i - 1)).otherwise(0)
+            return F.when(s["at"] >= done, F.concat(_slice(found["raw"], done, s["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise("")
+        end = F.element_at(found["ends"], -1)
+        return F.concat(F.array_join(F.transform(found["spans"], piece), ""), _slice(found["raw"], end, F.octet_length(found["raw"])))
+
+    def placed(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: s["to"]), F.greatest, 0)
+        return bind(F.struct(spans.alias("spans"), ends.alias("ends"), text.cast("binary").alias("raw")), joined)
+    return F.when(F.size(spans) > 0, bind(ordered, placed)).otherwise(text)
 
 
 def summarize_personal_data(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
