@@ -1,4 +1,4 @@
-from threadsieve.llm.html_text import decide, extract_main_text, fit_tree, labelled_blocks
+from threadsieve.llm.html_text import decide, extract_main_text, fit_tree, labelled_blocks, main_text
 from threadsieve.llm.url_filter import UrlModel, example_addresses, host_of, judge_urls, path_of
 from pyspark.sql import functions as F
 
@@ -35,6 +35,34 @@ def test_wrappers_around_the_article(spark):
     assert "text of its own" in got[6] and got[5] == got[6]
 
 
+#: Parts of articles that look like their surroundings by one word or by their links, with the text that must stay.
+OWN_PARTS = {
+    '<h2 id="discussion">Discussion</h2>': ["Discussion"],
+    '<section id="discussion"><h2>Talk</h2><p>Some findings are discussed here at length.</p></section>': ["Talk", "Some findings are discussed here at length."],
+    '<section id="related-work"><p>Others did it before us.</p></section>': ["Others did it before us."],
+    '<div id="search-algorithms"><p>Binary search halves.</p></div>': ["Binary search halves."],
+    '<p class="social-history">In 1900 people met.</p>': ["In 1900 people met."],
+    '<p>Word <span class="legal">habeas corpus</span> here</p>': ["Word habeas corpus here"],
+    "<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>": ["so x=2 holds"],
+    "<h2>References</h2><ul><li><a href=x>Smith, A study of many long things, 2001</a></li><li><a href=y>Jones, Another study of other things, 2003</a></li></ul>":
+        ["References", "Smith, A study of many long things, 2001", "Jones, Another study of other things, 2003"],
+    "<p><a href=x>A whole paragraph that is one link to somewhere else</a></p>": ["A whole paragraph that is one link to somewhere else"],
+}
+NOT_OWN_PARTS = [
+    '<div class="ad">Buy now cheap</div>', '<div class="share-buttons">Tweet this</div>', '<div id="comments"><p>I liked this a lot, thank you.</p></div>',
+    '<div class="related-posts"><a>One</a> <a>Two</a></div>', '<ul class="comment-list"><li>Nice words by a reader here.</li></ul>', "<aside>More on this</aside>",
+    '<div class="newsletter">Sign up now</div>', "<nav><a>Home</a></nav>", '<div class="notice">We use cookies to do things</div>',
+]
+
+
+def test_parts_of_an_article_stay_and_others_go():
+    tree = fit_tree(*labelled_blocks())
+    around = ["First paragraph with quite a few words that say something.", "Last paragraph that ends the article with words."]
+    for part, own in {**OWN_PARTS, **dict.fromkeys(NOT_OWN_PARTS, [])}.items():
+        page = f"<article><p>{around[0]}</p>{part}<p>{around[1]}</p></article>"
+        assert main_text(page, tree).split("\n\n") == [around[0], *own, around[1]], part
+
+
 def test_tree_fits_held_out_blocks():
     features, labels = labelled_blocks()
     right = 0

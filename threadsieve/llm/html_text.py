@@ -26,13 +26,14 @@ TREE_DEPTH = 6
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|object|math|canvas)(?=[\s>/]).*?(?:</(?P=raw)[^>]*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|object|canvas|annotation)(?=[\s>/]).*?(?:</(?P=raw)[^>]*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr math semantics mfenced mfrac mi mn mo mover mroot mrow ms mspace msqrt "
+                   "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open element of the same name when the next one begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -47,6 +48,15 @@ SURROUNDING_WORDS = frozenset(
     "notification pager pagination paywall popup popular promo promoted promotion recommended related search share sharing sidebar "
     "signup social sponsor sponsored subscribe subscription tags toolbar topbar widget complementary contentinfo".split())
 COMMENT_WORDS = frozenset("comment comments commentlist disqus replies reply respond responses discussion".split())
+#: Words that also name an article's own sections and subjects.
+SUBJECT_WORDS = frozenset(
+    "alert alerts disclaimer discussion legal newsletter notice notices notification popular promotion related replies reply respond "
+    "response responses search sharing social subscription tags".split())
+#: Words that go with those above in names of surroundings, as in related-posts or share-buttons.
+PART_WORDS = frozenset(
+    "area bar block box button buttons container content entry form icons inner item items link links list main outer panel post posts "
+    "section stories story thread top bottom left right wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 
@@ -66,6 +76,14 @@ class Place(NamedTuple):
     outer: int = 0
 
 
+def _names_surroundings(words: set[str], of_subject: bool) -> bool:
+    """Whether a name inside an article means something around it rather than a part of it, such as its related-work section.
+
+    ``of_subject``: the name may well tell what the text is about, as ids of sections and classes of single words do.
+    """
+    return words <= SURROUNDING_WORDS | COMMENT_WORDS | PART_WORDS and not (of_subject and words <= SUBJECT_WORDS)
+
+
 def _marks(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
     """Whether an element begins an article, something that never holds one, and something that may wrap one."""
     article, apart, wrapper = name in ARTICLE_TAGS, name in SURROUNDING_TAGS or (name == "header" and not in_article), name == "form"
@@ -73,8 +91,12 @@ def _marks(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, bo
         key, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and re.search(r"display\s*:\s*none", value)):
             apart = True
-        elif key in ("class", "id", "role"):
-            words = set(re.findall(r"[a-z]+", re.sub(r"\b(?:has|with|no)-[a-z-]+", "", re.sub(r"([a-z])([A-Z])", r"\1-\2", m[2] or m[3] or m[4] or "").lower())))
+        elif key in ("class", "id", "role") and name not in HEADINGS:
+            names = re.sub(r"\b(?:has|with|no)-[a-z-]+", "", re.sub(r"([a-z])([A-Z])", r"\1-\2", m[2] or m[3] or m[4] or "").lower()).split()
+            named = [set(re.findall(r"[a-z]+", n)) for n in names]
+            if in_article:
+                named = [words for words in named if _names_surroundings(words, key == "id" or name in INLINE)]
+            words = set().union(*named)
             article |= bool(words & ARTICLE_WORDS)
             apart |= bool(words & COMMENT_WORDS)
             wrapper |= name not in PAGE_TAGS and bool(words & SURROUNDING_WORDS) and not (in_article and name in ("header", "h1", "h2"))
