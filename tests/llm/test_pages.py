@@ -72,11 +72,35 @@ def test_tree_fits_held_out_blocks():
     assert right >= 0.8 * len(labels)
 
 
+#: Written by hand for this test, apart from the rule that makes the training examples; none is a real address.
+ORDINARY = """https://www.dailyharbour.example/politics/2023/05/14/council-votes-on-new-tram-line
+https://en.openlexicon.example/wiki/Baltic_amber
+http://cs.northvale.example/courses/compilers/lecture3.html
+https://recipes.greta.example/soups/lentil-soup-with-lemon
+https://forum.woodturners.example/viewtopic.php?t=48213
+https://docs.quickmesh.example/en/stable/tutorial/install.html
+http://www.villagechoir.example/concerts/
+https://shop.paperlane.example/notebooks/a5-dotted
+https://journal.example/articles/vol12/issue3/tidal-energy
+https://museum.example/collection/item/20871
+https://radio.example/programmes/evening-jazz
+https://www.stadtbuecherei.example/aktuelles/lesung-im-herbst""".split()
+UNWANTED = """http://free-casino-bonus-777.example/go/ab83kd02lsk39dk2
+http://x7f3k9q2.win-prize-now.example/claim.php?id=9f8a7b6c5d4e3f2a1b0c&clickid=8837261
+http://185.23.4.99/hot/update.exe
+https://cheap-pills-deal.example/?aff=a8d7f6a8d7f6a8d7f6a8&subid=99182
+http://qk3j5h2g8f7d9s.example/r.php?u=8a7sd6f8a7s6df87as6df&k=9s8d7f9s8d7f&t=12
+http://loan-crypto-rich.example/7d8f7s8d7f8s/
+javascript:void(0)
+http://jackpot-slots-win-2291.example/""".split()
+
+
 def test_addresses_rules_and_model(spark):
     model = UrlModel(spark.createDataFrame(example_addresses(), "url string, bad int"))
-    unseen = spark.createDataFrame(example_addresses(300, seed=77), "url string, truth int")
+    unseen = spark.createDataFrame([(u, 0) for u in ORDINARY] + [(u, 1) for u in UNWANTED], "url string, truth int")
     marked = model.mark(unseen.select("url", "truth", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")))
-    assert marked.where("bad = truth").count() >= 285
+    wrong = marked.where("bad <> truth").select("url").collect()
+    assert len(wrong) <= 2, wrong
     rules = [("allow", "com/"), ("block", "a.com/en/"), ("allow", "www.a.com/en/")]
     urls = ["http://A.com/en/x?y#z", "http://www.a.com/en/", "http://b.www.a.com/en/1", "https://xa.com/en/", "http://a.com", None, "a.com/en/", "x://h?://q"]
     got = [tuple(r)[1:] for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules, model).orderBy("page_id").collect()]

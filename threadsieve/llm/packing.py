@@ -10,7 +10,8 @@ laid out in windows of smaller powers of two, so no sequence needs padding.
 
 Every Spark task packs the documents it reads, in one pass and with at most one
 batch in memory; nothing is shuffled.  Sequences are dealt to step groups that
-hold the same number of tokens whatever their context length.
+hold the same number of tokens whatever their context length; only the last
+group of each length in a task may hold fewer.
 """
 
 from __future__ import annotations
@@ -99,11 +100,12 @@ class Packer:
         self._emit(context, window)
 
     def _emit(self, context: int, window: list) -> None:
-        group, used = self.groups.get(context, (None, self.step_tokens))
+        kind = context if context in self.contexts else 0  # the small windows at a task's end share their groups
+        group, used = self.groups.get(kind, (None, self.step_tokens))
         if used + context > self.step_tokens:
             group, used = self.next_group, 0
             self.next_group += 1
-        self.groups[context] = (group, used + context)
+        self.groups[kind] = (group, used + context)
         at = 0
         for doc_id, start, ids, total in window:
             self.rows.append((doc_id, start, len(ids), ids.tobytes(), total, self.next_id, at, context, group))

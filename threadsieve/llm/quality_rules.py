@@ -113,19 +113,24 @@ def _usual_histograms(shares: DataFrame) -> DataFrame:
 
     A source weighs as much as the square root of its number of different
     texts: a large one cannot outvote many others, nor a tiny one a large one.
+    Texts are counted by rounded share before any median is taken, so a median
+    sees a bounded number of values however large its source is.
     """
     kinds = {"characters": len(CHARACTER_CLASSES) + 2, "words": _COMMON_BINS + 1}
-
-    def medians(kind: str, *weight: Column) -> Column:
-        return F.array(*(F.percentile(F.round(F.col(kind)[k], MEDIAN_DIGITS), F.lit(0.5), *weight) for k in range(kinds[kind]))).alias(kind)
-
-    def whole(kind: str) -> Column:
-        total = F.aggregate(kind, F.lit(0.0), lambda done, x: done + x)
-        return bind(total, lambda t: F.transform(kind, lambda x: x / t)).alias(f"usual_{kind}")
-
     different = shares.where(F.col("characters").isNotNull() & ~F.col("base_failed")).select("language", "source", *kinds).distinct()
-    sources = different.groupBy("language", "source").agg(*map(medians, kinds), F.ceil(F.sqrt(F.count("*"))).alias("weight"))
-    return sources.groupBy("language").agg(*(medians(kind, F.col("weight")) for kind in kinds)).select("language", *map(whole, kinds))
+    counted = (different.select("language", "source", F.posexplode(F.concat(*kinds)).alias("bin", "share"))
+               .groupBy("language", "source", "bin", F.round("share", MEDIAN_DIGITS).alias("share")).agg(F.count("*").alias("texts")))
+    sources = counted.groupBy("language", "source", "bin").agg(
+        F.percentile("share", F.lit(0.5), F.col("texts")).alias("share"), F.ceil(F.sqrt(F.sum("texts"))).alias("weight"))
+    usual = sources.groupBy("language", "bin").agg(F.percentile("share", F.lit(0.5), F.col("weight")).alias("share"))
+    bins = usual.groupBy("language").agg(F.array_sort(F.collect_list(F.struct("bin", "share")))["share"].alias("bins"))
+
+    def whole(kind: str, first: int) -> Column:
+        def scaled(part: Column) -> Column:
+            total = F.aggregate(part, F.lit(0.0), lambda done, x: done + x)
+            return bind(total, lambda t: F.transform(part, lambda x: x / t))
+        return bind(F.slice("bins", first, kinds[kind]), scaled).alias(f"usual_{kind}")
+    return bins.select("language", whole("characters", 1), whole("words", kinds["characters"] + 1))
 
 
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
@@ -133,7 +138,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """Measures and verdict for every row.
 
     Returns ``(doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, character_distance, word_distance, kept)``.
+    n_repeat_words, base_failed, kept, character_distance, word_distance)``.
     ``base_failed`` marks texts under ten words or with over a fifth of their
     words in repeated five-word windows.  ``kept`` is false for those and for
     texts whose character classes or common words lie too far from what is usual
@@ -168,4 +173,5 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     jensen_shannon(F.col("characters"), F.col("usual_characters")).alias("character_distance"),
                     jensen_shannon(F.col("words"), F.col("usual_words")).alias("word_distance"))
-            .withColumn("kept", ~(F.col("base_failed") | far)))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~(F.col("base_failed") | far)).alias("kept"), "character_distance", "word_distance"))

@@ -113,7 +113,15 @@ def assign_shards(docs: DataFrame, shards: int = 24, id_column: str = "doc_id",
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str, id_column: str = "doc_id") -> None:
-    """Write the documents as one folder per shard, each in curve order; ids must be unique."""
-    places = assigned.select(F.col("doc_id").alias(id_column), "shard", "slot")
-    (docs.join(places, id_column).repartition("shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Write the documents as one folder per shard, in curve order within and across its files; ids must be unique.
+
+    A shard is written by as many tasks as its size asks for.  Folders are
+    named by ``shard``, or by ``shard`` and underscores if the documents have
+    such a column.
+    """
+    name = "shard"
+    while name in docs.columns:
+        name += "_"
+    places = assigned.select(F.col("doc_id").alias(id_column), F.struct("shard", "slot").alias("_place"))
+    placed = docs.join(places, id_column).repartitionByRange("_place").sortWithinPartitions("_place")
+    placed.withColumn(name, F.col("_place.shard")).drop("_place").write.partitionBy(name).parquet(path)

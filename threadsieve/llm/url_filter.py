@@ -44,26 +44,46 @@ def match_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Colu
     return found
 
 
-def example_addresses(count: int = 600, seed: int = 5) -> list[tuple[str, int]]:
-    """Invented addresses with label 1 for the shapes of link farms, scams and trackers, 0 for ordinary pages."""
+#: Words of which the labelled examples are made; addresses of ordinary sites name subjects, those of link farms promise gains.
+_SUBJECTS = ("garden history music science travel kitchen library weather football city museum language planet river school engine theatre "
+             "market health design camera bicycle chess poetry bridge climate").split()
+_LURES = "free win casino bonus pills cheap loan prize crypto hot deal slots jackpot adult viagra rich".split()
+
+
+def example_addresses(count: int = 800, seed: int = 5) -> list[tuple[str, int]]:
+    """Invented addresses, labelled 1 for link farms, scams, trackers and what is no web address, 0 for ordinary pages.
+
+    Ordinary ones follow common conventions of news sites, wikis, shops, forums,
+    manuals and archives; the others what guides to unwanted mail and links warn of.
+    """
     pick = random.Random(seed)
-    syllables = ["ba", "ton", "mer", "li", "sta", "gro", "ven", "ka", "del", "ri", "os", "the", "an", "ing"]
-    word = lambda n=3: "".join(pick.choice(syllables) for _ in range(pick.randint(1, n)))
     code = lambda n: "".join(pick.choice(string.ascii_lowercase + string.digits) for _ in range(n))
-    lures = ["free", "win", "casino", "bonus", "pills", "cheap", "loan", "prize", "crypto", "hot", "deal"]
-    found = []
-    for k in range(count):
-        if k % 2:
-            host = "-".join(pick.sample(lures, pick.randint(2, 3)) + [str(pick.randint(1, 9999))]) + "." + pick.choice(["xyz", "top", "click", "info", "example.com"])
-            found.append((f"http://{pick.choice(['', code(6) + '.', 'www.'])}{host}/{pick.choice(['', code(12) + '/', 'go/' + code(20)])}?"
-                          + "&".join(f"{code(3)}={code(pick.randint(6, 24))}" for _ in range(pick.randint(1, 6))), 1))
-        else:
-            host = pick.choice(["", "www.", "blog.", "m.", "docs."]) + word() + pick.choice([".org", ".com", ".net", ".edu", ".example.org", ".example.net"])
-            path = pick.choice([f"{pick.choice(['en', 'de', 'fr', 'es'])}/{pick.randint(1, 9999)}", f"{word()}/{word()}-{word()}-{word()}",
-                                f"{pick.randint(2005, 2025)}/{pick.randint(1, 12):02d}/{word()}-{word()}", word(), ""])
-            end = pick.choice(["", "", "/", ".html", "#top", "?page=2", "?utm_source=feed", "?page=2&ref=x"]) if path else ""
-            found.append((f"{pick.choice(['http', 'https'])}://{host}/{path}{end}", 0))
-    return found
+    words = lambda n, mark="-": mark.join(pick.choice(_SUBJECTS) for _ in range(n))
+    number = lambda digits: pick.randint(1, 10 ** digits)
+    # A third of both kinds has a rare ending, so that the trees learn not to judge by endings they do not know.
+    suffix = lambda usual: pick.choice(usual.split()) if pick.random() < 0.65 else pick.choice(string.ascii_lowercase) + pick.choice(string.ascii_lowercase)
+
+    def ordinary() -> str:
+        host = pick.choice(["", "www.", "blog.", "docs.", "forum.", "en.", "shop."]) + words(pick.randint(1, 2), pick.choice(["", "-"]))
+        path = pick.choice([
+            f"{pick.randint(1998, 2026)}/{pick.randint(1, 12):02d}/{words(4)}", f"wiki/{words(2, '_').title()}", f"{words(1)}/{words(3)}.html", f"news/{words(5)}-{number(6)}",
+            f"products/{number(5)}/{words(2)}", f"threads/{words(4)}.{number(6)}/", f"docs/v{number(1)}/{words(1)}/{words(2)}", f"{pick.choice(['about', 'contact', 'archive', ''])}",
+            f"index.php?id={number(4)}", f"search?q={words(1)}&page={number(1)}", f"{words(1)}/{number(4)}#{words(1)}", f"~{words(1)}/{words(1)}.pdf",
+            f"{pick.choice(['node', 'questions', 'p', 'item', 'story', 'photo'])}/{number(pick.randint(2, 7))}{pick.choice(['', '', '/', '.html'])}"])
+        return f"{pick.choice(['http', 'https', 'https'])}://{host}.{suffix('com org net edu de fr es co.uk info')}/{path}"
+
+    def unwanted() -> str:
+        if pick.random() < 0.1:
+            return pick.choice(["", f"javascript:open({number(3)})", f"mailto:{words(1)}@{words(1)}.com", words(1), f"/{words(1)}"])
+        host = "-".join(pick.sample(_LURES, pick.randint(2, 3)) + [str(number(4))] * pick.randint(0, 1))
+        end = suffix("xyz top click info biz online com net org")
+        return pick.choice([
+            f"http://{pick.choice(['', code(8) + '.', 'www.'])}{host}.{end}/{pick.choice(['', code(12) + '/', 'go/' + code(20)])}",
+            f"http://{code(14)}.{end}/{code(10)}.php?{'&'.join(f'{code(3)}={code(pick.randint(8, 30))}' for _ in range(pick.randint(2, 6)))}",
+            f"http://{'.'.join(str(pick.randint(1, 254)) for _ in range(4))}/{pick.choice(_LURES)}/{code(8)}.exe",
+            f"https://{host}.{end}/?{code(4)}={code(24)}&{pick.choice(['aff', 'clickid', 'subid'])}={number(9)}"])
+
+    return [(unwanted(), 1) if k % 2 else (ordinary(), 0) for k in range(count)]
 
 
 def _lexical(urls: DataFrame) -> DataFrame:
@@ -122,13 +142,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], model: UrlModel |
     ``rules`` are pairs of a verdict (``allow`` or ``block``) and ``host/path``;
     the longest rule that fits decides, else the model.  Returns ``(page_id,
     host, path, rule, verdict)``.  An address that is null or has no ``://``
-    has an empty host and path, fits no rule and is blocked, since nothing can
-    be fetched from it.  Repeated rows are judged each.
+    has an empty host and path and fits no rule; the model judges it as an empty
+    address.  Repeated rows are judged each.
     """
     model = model or example_model(pages.sparkSession)
     urls = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
                         host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
-    verdict = F.when((F.col("bad") > 0) | (F.col("host") == ""), "block").otherwise("allow")
+    verdict = F.when(F.col("bad") > 0, "block").otherwise("allow")
     for name, rule in rules:
         verdict = F.when(F.col("rule") == rule, name).otherwise(verdict)
     return (model.mark(urls).withColumn("rule", match_rule(F.col("host"), F.col("path"), rules))

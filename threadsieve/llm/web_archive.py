@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadsieve.llm.lineage import cut
+
 #: Ends every record; the text writer puts it after each.
 RECORD_END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -89,7 +91,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, written: s
     """
     written = written or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = payload_headers(pages, id_column, url_column, html_column)
-    headers = rows.drop("html").where(F.col("payload_bytes") >= least_bytes)
+    headers = cut(rows.drop("html").where(F.col("payload_bytes") >= least_bytes))
     counted = headers.groupBy("identity").agg(*(F.first(c).alias(c) for c in headers.columns if c != "identity"), F.count("*").alias("rows"))
     order = F.struct(F.col("page_id").isNull(), "page_id", F.col("url").isNull(), "url")
     originals = (headers.groupBy("payload_digest").agg(F.min_by(F.struct("identity", "url"), order).alias("first"))
