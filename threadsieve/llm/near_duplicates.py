@@ -42,8 +42,9 @@ MISSED_PAIRS = 1e-6
 SKETCH_WORDS = 8
 #: Odd sketches only drop pairs estimated this far below the threshold, over five standard errors.
 SKETCH_MARGIN = 0.15
-#: Members of one bucket that are compared with each other in one task, about.
+#: Members of one bucket that are compared with each other in one task, about, and their shingles in all.
 BLOCK_DOCUMENTS = 256
+BLOCK_SHINGLES = 1_000_000
 
 _PROFILE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 _SAMPLE_BLOCK = 2048
@@ -174,18 +175,18 @@ def _compare_blocks(percent: int):
 def _hidden_links(texts: DataFrame, members: DataFrame, leaders: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Links between different classes of one bucket, neither end being the bucket's smallest id.
 
-    A bucket's members are dealt to blocks of bounded size.  Blocks of members
+    A bucket's members are dealt to blocks of bounded number and length.  Blocks of members
     outside the largest class meet all blocks, and only links leave a task.
     """
     classed = (members.join(leaders.where("n > 2"), "bucket").where("doc_id <> leader")
                .join(components, F.col("doc_id") == F.col("node"), "left")
-               .select("bucket", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+               .select("bucket", "n", "total", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     largest = (classed.groupBy("bucket", "component").count()
                .groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                       F.count("*").alias("classes")).where("classes > 1").drop("classes"))
     mixed = cut(classed.join(largest, "bucket").select(
         "bucket", "doc_id", "component", (F.col("component") != F.col("largest")).alias("few"),
-        F.expr(f"pmod(xxhash64(doc_id), n div {BLOCK_DOCUMENTS} + 1)").alias("block")))
+        F.expr(f"pmod(xxhash64(doc_id), greatest(n div {BLOCK_DOCUMENTS}, total div {BLOCK_SHINGLES}) + 1)").alias("block")))
     needed = texts.join(mixed.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
     blocks = cut(mixed.join(needed, "doc_id").groupBy("bucket", "block", "few")
                  .agg(F.collect_list(F.struct("doc_id", "component", "text")).alias("docs")))
@@ -212,10 +213,11 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, id_column: str =
     copies = (profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
               .groupBy("set_key").agg(F.min("doc_id").alias("first_id")))
     distinct = cut(profiles.join(copies, (F.col("doc_id") == F.col("first_id")) & (profiles.set_key == copies.set_key), "left_semi")
-                   .select("doc_id", "bands", "sketch"))
+                   .select("doc_id", "n_shingles", "bands", "sketch"))
     sketches = distinct.select("doc_id", "sketch")
     members = distinct.select(F.explode("bands").alias("bucket"), "doc_id")
-    leaders = cut(members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1"))
+    leaders = cut(distinct.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles").groupBy("bucket")
+                  .agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1"))
 
     pairs = (members.join(leaders, "bucket").where("doc_id <> leader")
              .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct())
