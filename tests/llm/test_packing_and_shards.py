@@ -1,3 +1,4 @@
+import collections
 import itertools
 import os
 import random
@@ -30,9 +31,25 @@ def test_pieces_restore_every_document_without_padding(spark):
         assert [at for at, _, _ in sorted(parts)] == [0, *ends[:-1]] and {c for *_, c in parts} == {ends[-1]}
 
 
-def test_contexts_must_be_powers_of_two(spark):
+def test_step_groups_hold_equal_numbers_of_tokens(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [sentence(rng, rng.choice((5, 60, 300, 800))) for _ in range(90)]).repartition(7)
+    pieces = packed_sequences(docs, step_tokens=4096).collect()
+    tokens, groups = collections.Counter(), collections.defaultdict(set)
+    for p in pieces:
+        tokens[p["step_group"]] += p["length"]
+        groups[p["sequence_id"]].add(p["step_group"])
+    assert sorted(tokens) == list(range(len(tokens))) and len(tokens) > 5
+    assert {tokens[g] for g in range(len(tokens) - 1)} == {4096} and tokens[len(tokens) - 1] <= 4096
+    assert all(len(g) == 1 for g in groups.values())
+    assert packed_sequences(docs.limit(0)).count() == 0
+
+
+def test_lengths_that_do_not_fit_are_refused(spark):
     with pytest.raises(ValueError):
         packed_sequences(documents(spark, ["x"]), contexts=(1000,))
+    with pytest.raises(ValueError):
+        packed_sequences(documents(spark, ["x"]), step_tokens=1500)
 
 
 def test_neighbours_on_the_curve_are_neighbours_in_space():

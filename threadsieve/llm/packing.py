@@ -9,9 +9,11 @@ waiting piece is filled by cutting one.  What is left at the end of a task is
 laid out in windows of smaller powers of two, so no sequence needs padding.
 
 Every Spark task packs the documents it reads, in one pass and with at most one
-batch in memory; nothing is shuffled.  Sequences are dealt to step groups that
-hold the same number of tokens whatever their context length; only the last
-group of each length in a task may hold fewer.
+batch in memory; no text is shuffled.  The packed pieces are stored once, and
+from each task's number of sequences per context length follows every
+sequence's place among all.  Step groups are cut from that order, so all of
+them hold the same number of tokens, whatever their context length; only the
+very last may hold fewer.
 """
 
 from __future__ import annotations
@@ -25,7 +27,10 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadsieve.session import scratch_path
 
 CONTEXTS = (1024, 512, 256)
 STEP_TOKENS = 65_536
@@ -36,7 +41,7 @@ _END_OF_TEXT = "<|endoftext|>"
 _PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
-           "offset long, context long, step_group long")
+           "offset long, context long, task long, place long")
 _OUTPUT_ROWS = 2_000
 
 
@@ -50,14 +55,14 @@ def load_tokenizer(ranks_file: str) -> tiktoken.Encoding:
 class Packer:
     """Lays pieces of documents into windows; a piece is (doc_id, start, ids, doc_tokens)."""
 
-    def __init__(self, contexts: tuple[int, ...], step_tokens: int, first_id: int):
+    def __init__(self, contexts: tuple[int, ...], task: int):
         self.contexts = sorted(contexts, reverse=True)
-        self.step_tokens = step_tokens
-        self.next_id = self.next_group = first_id
+        self.task = task
+        self.next_id = task << 40
         self.waiting: dict[int, list] = defaultdict(list)
         self.lengths = 0  # bit n is set while a piece of n tokens waits
         self.tokens = 0
-        self.groups: dict[int, tuple[int, int]] = {}
+        self.emitted: dict[int, int] = defaultdict(int)
         self.rows: list[tuple] = []
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
@@ -100,17 +105,12 @@ class Packer:
         self._emit(context, window)
 
     def _emit(self, context: int, window: list) -> None:
-        kind = context if context in self.contexts else 0  # the small windows at a task's end share their groups
-        group, used = self.groups.get(kind, (None, self.step_tokens))
-        if used + context > self.step_tokens:
-            group, used = self.next_group, 0
-            self.next_group += 1
-        self.groups[kind] = (group, used + context)
         at = 0
         for doc_id, start, ids, total in window:
-            self.rows.append((doc_id, start, len(ids), ids.tobytes(), total, self.next_id, at, context, group))
+            self.rows.append((doc_id, start, len(ids), ids.tobytes(), total, self.next_id, at, context, self.task, self.emitted[context]))
             at += len(ids)
         self.next_id += 1
+        self.emitted[context] += 1
 
     def pack(self) -> None:
         """Pack whole windows; less than one window of the longest tier keeps waiting."""
@@ -124,10 +124,10 @@ class Packer:
             self._fill(1 << (min(self.tokens, self.contexts[0]).bit_length() - 1))
 
 
-def _pack(ranks_file: str, contexts: tuple[int, ...], step_tokens: int):
+def _pack(ranks_file: str, contexts: tuple[int, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(ranks_file)
-        packer = Packer(contexts, step_tokens, TaskContext.get().partitionId() << 40)
+        packer = Packer(contexts, TaskContext.get().partitionId())
         for batch in batches:
             seen: dict[str, np.ndarray] = {}
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
@@ -146,12 +146,27 @@ def _pack(ranks_file: str, contexts: tuple[int, ...], step_tokens: int):
 
 
 def _batch(packer: Packer) -> pa.RecordBatch:
-    columns = list(zip(*packer.rows, strict=True)) or [()] * 9
+    columns = list(zip(*packer.rows, strict=True)) or [()] * 10
     packer.rows = []
-    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_group"]
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "task", "place"]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns, strict=True)], names)
 
 
+def _with_step_groups(pieces: DataFrame, step_tokens: int) -> DataFrame:
+    """Number the step groups over all tasks.
+
+    Longer contexts come first.  Lengths are powers of two, so every sequence
+    begins at a multiple of its own length and none spans two groups.
+    """
+    tokens = pieces.where("offset = 0").groupBy("context", "task").agg((F.count("*") * F.col("context")).alias("tokens"))
+    before = F.sum("tokens").over(Window.orderBy(F.desc("context"), "task")) - F.col("tokens")
+    # One row per task and length, so it stays small whatever the documents' size.
+    first = F.broadcast(tokens.select("context", "task", before.alias("before")))
+    group = F.floor((F.col("before") + F.col("place") * F.col("context")) / step_tokens).cast("long")
+    return pieces.join(first, ["context", "task"]).withColumn("step_group", group).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_group")
+
+
 def packed_sequences(docs: DataFrame, ranks_file: str | None = None, contexts: tuple[int, ...] = CONTEXTS,
                      step_tokens: int = STEP_TOKENS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pieces of all documents, placed in sequences without padding.
@@ -160,14 +175,19 @@ def packed_sequences(docs: DataFrame, ranks_file: str | None = None, contexts: t
     document's ids; ``ids``, the piece's ids as little-endian unsigned 32-bit
     numbers; ``doc_tokens``, the document's ids with its end id; and its place,
     ``sequence_id`` and ``offset``, with the sequence's ``context`` length and
-    ``step_group``.  Contexts are powers of two.  ``ranks_file`` defaults to the
-    50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    ``step_group``.  Contexts are powers of two, and ``step_tokens`` is a
+    multiple of the longest.  ``ranks_file`` defaults to the 50k byte-level
+    vocabulary in the folder that ``TOKENIZER_DIR`` names.
 
     A null or empty text is just an end id.  Repeated rows are packed each, and
     a null id stays null.  An empty table has no sequences.
     """
     if any(c < 1 or c & (c - 1) for c in contexts):
         raise ValueError(f"context lengths must be powers of two: {contexts}")
+    if step_tokens < 1 or step_tokens % max(contexts):
+        raise ValueError(f"a step must hold whole sequences of {max(contexts)} tokens: {step_tokens}")
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
-    return texts.mapInArrow(_pack(ranks_file, tuple(contexts), step_tokens), _PIECES)
+    path = scratch_path(docs.sparkSession, "packed-pieces")
+    texts.mapInArrow(_pack(ranks_file, tuple(contexts)), _PIECES).write.parquet(path)
+    return _with_step_groups(docs.sparkSession.read.schema(_PIECES).parquet(path), step_tokens)
