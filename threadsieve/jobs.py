@@ -612,3 +612,21 @@ def stream_changed_items(spark, folder):
     root = output_root(spark, folder) + "/change-stream"
     stream_changes(spark, t, folder, root, root + "/checkpoint", pattern="reindexlog*.parquet").awaitTermination()
     return newest_changes(spark, root)
+
+
+def search_changed_index(spark, folder, text="router firmware"):
+    """The default search over everything, articles included, as fresh as the stream over the reindex log.
+
+    Builds the main index if there is none, lets the stream publish what is
+    new in the log, and searches main with every changed item's newest version.
+    """
+    from threadsieve.streaming.changes import open_fresh_index, stream_changes
+
+    t = _tables(spark, folder)
+    root = output_root(spark, folder) + "/fresh"
+    if pub.active_version(spark, root, "main") is None:
+        ix.rebuild_main(t, root, articles=dc.article_documents(t))
+    _, marks = ix.active_main_state(spark, root)
+    stream_changes(spark, t, folder, root, root + "/checkpoint", marks=marks, pattern="reindexlog*.parquet").awaitTermination()
+    res = se.search(None, se.Criteria(text=text), index=open_fresh_index(spark, root))
+    return res.select("rank", "id", "contenttypeid", "groupid", "weight")

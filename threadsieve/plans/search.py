@@ -84,16 +84,32 @@ def open_index(spark, root: str, kind: str = "main") -> IndexSnapshot:
                          analyzer=dictionary_analyzer(pub.read_version(spark, root, kind, version, "dictionaries")) if lists else PLAIN)
 
 
+def replace_documents(main: IndexSnapshot, changed: IndexSnapshot, hidden: DataFrame) -> IndexSnapshot:
+    """``main`` without the ids of ``hidden``, plus everything in ``changed``.
+
+    The statistics are main's, less the dropped documents (re-analysed; there
+    are only as many as changed since the build), plus the changed ones'.
+    """
+    from threadsieve.operators.analysis import field_statistics
+
+    documents = (main.documents.join(hidden, "id", "left_anti")
+                 .unionByName(changed.documents, allowMissingColumns=True))
+    postings = main.postings.join(hidden, "id", "left_anti").unionByName(changed.postings)
+    dropped = field_statistics(main.documents.join(hidden, "id", "left_semi"), Analyzer(clean_fields=()))
+    keys = ["contenttypeid", "visible", "field"]
+    signed = (main.stats.select(*keys, "docs", "total_length")
+              .unionByName(changed.stats.select(*keys, "docs", "total_length"))
+              .unionByName(dropped.select(*keys, (-F.col("docs")).alias("docs"),
+                                          (-F.col("total_length")).alias("total_length"))))
+    stats = signed.groupBy(*keys).agg(F.sum("docs").alias("docs"), F.sum("total_length").alias("total_length"))
+    return IndexSnapshot(documents, postings, stats, main.analyzer)
+
+
 def open_live_index(spark, root: str) -> IndexSnapshot:
     """Main minus the kill list plus the delta, as one searchable snapshot.
 
-    Documents and postings of main whose ids the delta supersedes or the kill
-    list hides are dropped, and the delta's are added.  The statistics are
-    main's, less the dropped documents (re-analysed; there are only as many as
-    changed since the build), plus the delta's.  A delta built against another
-    main build (another cutoff) is ignored.
+    A delta built against another main build (another cutoff) is ignored.
     """
-    from threadsieve.operators.analysis import field_statistics
     from threadsieve.sources import publish as pub
 
     main = open_index(spark, root, "main")
@@ -105,18 +121,7 @@ def open_live_index(spark, root: str) -> IndexSnapshot:
     delta = IndexSnapshot(*(pub.read_version(spark, root, "delta", delta_version, part)
                             for part in ("documents", "postings", "stats")))
     kill = pub.read_version(spark, root, "delta", delta_version, "killlist")
-    hidden = kill.select("id").unionByName(delta.documents.select("id")).distinct()
-    documents = (main.documents.join(hidden, "id", "left_anti")
-                 .unionByName(delta.documents, allowMissingColumns=True))
-    postings = main.postings.join(hidden, "id", "left_anti").unionByName(delta.postings)
-    dropped = field_statistics(main.documents.join(hidden, "id", "left_semi"), Analyzer(clean_fields=()))
-    keys = ["contenttypeid", "visible", "field"]
-    signed = (main.stats.select(*keys, "docs", "total_length")
-              .unionByName(delta.stats.select(*keys, "docs", "total_length"))
-              .unionByName(dropped.select(*keys, (-F.col("docs")).alias("docs"),
-                                          (-F.col("total_length")).alias("total_length"))))
-    stats = signed.groupBy(*keys).agg(F.sum("docs").alias("docs"), F.sum("total_length").alias("total_length"))
-    return IndexSnapshot(documents, postings, stats)
+    return replace_documents(main, delta, kill.select("id").unionByName(delta.documents.select("id")).distinct())
 
 
 def _index_hits(index: IndexSnapshot, terms, field: str, types, visible_only: bool) -> DataFrame:
