@@ -34,3 +34,11 @@ def test_python_runs_only_vectorised(spark, tiny, job):
     plan = _plan(job(spark, tiny))
     assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.post_documents, jobs.blog_entry_documents, jobs.blog_comment_documents,
+                                 jobs.group_message_documents])
+def test_document_joins_hash_the_attributes_and_stream_the_texts(spark, tiny, job):
+    plan = _plan(job(spark, tiny).select("id", "keywordtext", "grouptitle"))
+    joins = [line for line in plan.splitlines() if "ShuffledHashJoin" in line]
+    assert len(joins) == 1 and "BuildRight" in joins[0]

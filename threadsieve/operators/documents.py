@@ -56,6 +56,16 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def hashed(attributes: DataFrame) -> DataFrame:
+    """Marks the side with one row per thread, blog or discussion as the one a join hashes.
+
+    That side is itself a join, whose size Spark estimates far too high.  Left to
+    choose, Spark would send the texts to every task instead, and clean and
+    tokenise them in as few tasks as the attributes have file splits.
+    """
+    return attributes.hint("shuffle_hash")
+
+
 def tag_list(tagcontent: DataFrame, contenttypeid: int | None = None) -> DataFrame:
     """Distinct tag ids per tagged item, ascending, with their space-joined string form."""
     tc = tagcontent
@@ -113,7 +123,7 @@ def docs_post(post: DataFrame, thread: DataFrame, tagcontent: DataFrame) -> Data
         "threadid", "forumid", F.col("title").alias("t_title"), "prefixid", "postuserid", "postusername",
         F.col("dateline").alias("t_dateline"), "lastpost", "replycount", "views",
         F.col("visible").alias("t_visible"), "open", "taglist")
-    d = p.join(t, "threadid")
+    d = p.join(hashed(t), "threadid")
     return _typed(d.select(
         pack_key("postid", C.POST).alias("id"),
         F.lit(C.POST).alias("contenttypeid"),
@@ -182,13 +192,13 @@ def _blogs(blog: DataFrame, tagcontent: DataFrame) -> DataFrame:
 def docs_blog_entry(blog_text: DataFrame, blog: DataFrame, tagcontent: DataFrame) -> DataFrame:
     """The text row that opens each blog, with the blog's tags; the blog's own state does not filter."""
     b = _blogs(blog, tagcontent).drop("blogid")
-    d = _blog_texts(blog_text).join(b, F.col("blogtextid") == F.col("firstblogtextid"))
+    d = _blog_texts(blog_text).join(hashed(b), F.col("blogtextid") == F.col("firstblogtextid"))
     return _blog_document(d, C.BLOG_ENTRY, F.col("bt_title"), F.col("bt_title"), True)
 
 
 def docs_blog_comment(blog_text: DataFrame, blog: DataFrame, tagcontent: DataFrame) -> DataFrame:
     """Every other text row of an existing blog, carrying the blog's title and tags."""
-    d = (_blog_texts(blog_text).join(_blogs(blog, tagcontent), "blogid")
+    d = (_blog_texts(blog_text).join(hashed(_blogs(blog, tagcontent)), "blogid")
          .where(F.col("blogtextid") != F.col("firstblogtextid")))
     return _blog_document(d, C.BLOG_COMMENT, F.col("b_title"), F.col("b_title"), False)
 
@@ -200,7 +210,7 @@ def docs_group_message(groupmessage: DataFrame, discussion: DataFrame) -> DataFr
     f = groupmessage.select(F.col("gmid").alias("firstpostid"), F.col("postuserid").alias("f_userid"),
                             F.col("postusername").alias("f_username"), F.col("title").alias("f_title"))
     heads = d.join(f, "firstpostid")
-    j = m.join(heads, "discussionid")
+    j = m.join(hashed(heads), "discussionid")
     return _typed(j.select(
         pack_key("gmid", C.GROUP_MESSAGE).alias("id"),
         F.lit(C.GROUP_MESSAGE).alias("contenttypeid"),
