@@ -1,5 +1,10 @@
 """The change-log streams agree with the batch jobs whatever the batches and restarts."""
 
+import os
+
+import pytest
+
+from threadsieve import jobs
 from threadsieve.operators.changes import enqueue_changes
 from threadsieve.plans import index as ix
 from threadsieve.sources.tables import ForumTables
@@ -57,3 +62,21 @@ def test_refresh_stream_equals_batch_refresh(spark, tiny, tmp_path):
     # A second start with the same checkpoint has nothing new to do and changes nothing.
     stream_refresh(spark, tables, str(logdir) + "/*", root, cp, files_per_batch=1).awaitTermination()
     assert pub.active_version(spark, root, "delta") == v
+
+
+@pytest.fixture(scope="module")
+def tables_of_files(spark, tiny, tmp_path_factory):
+    """The tiny data set with each log table stored as a folder of several files."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in os.listdir(tiny):
+        if name in ("changelog.parquet", "reindexlog.parquet"):
+            spark.read.parquet(f"{tiny}/{name}").repartition(3).write.parquet(str(folder / name))
+        else:
+            (folder / name).symlink_to(f"{tiny}/{name}")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_changed_items])
+def test_streams_read_logs_stored_as_one_file_or_many(spark, tiny, tables_of_files, job):
+    streamed = rows(job(spark, tables_of_files), *(["id"] if job != jobs.stream_pending_changes else []))
+    assert streamed and streamed == rows(job(spark, tiny), *(["id"] if job != jobs.stream_pending_changes else []))

@@ -20,7 +20,7 @@ LOG_SCHEMA = "seq bigint, contenttypeid bigint, primaryid bigint, op string"
 
 
 def log_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
-    """The change log files under ``folder`` whose names match ``pattern``, as a stream."""
+    """The change log files under ``folder`` whose names match ``pattern``, as a stream; ``folder`` may hold wildcards."""
     reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
