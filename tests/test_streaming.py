@@ -76,7 +76,7 @@ def tables_of_files(spark, tiny, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [jobs.stream_post_delta, jobs.stream_changed_items])
+@pytest.mark.parametrize("job", [jobs.stream_pending_changes, jobs.stream_post_delta, jobs.stream_changed_items])
 def test_streams_read_logs_stored_as_one_file_or_many(spark, tiny, tables_of_files, job):
     streamed = rows(job(spark, tables_of_files), *(["id"] if job != jobs.stream_pending_changes else []))
     assert streamed and streamed == rows(job(spark, tiny), *(["id"] if job != jobs.stream_pending_changes else []))
