@@ -58,3 +58,12 @@ def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0], 1, None), (1, [1.0], 1, None), (2, [0.8], 2, None)], SCHEMA)
     assert [tuple(r) for r in hn.hard_negatives(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2, 65536, 52224)]
     assert hn.hard_negatives(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_repeated_anchors_are_never_broadcast(spark):
+    rows = spark.range(60).select(F.col("id").alias("vec_id"), F.lit(1).alias("label"), F.array(F.lit(1.0), F.col("id") / 60).alias("vector"))
+    pairs = hn._block_pairs(rows.where("vec_id % 5 = 0"), rows)
+    assert pairs.count() == 1
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

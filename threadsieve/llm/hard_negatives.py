@@ -144,7 +144,12 @@ def _negatives(count: int, percent: tuple[int, int]):
 
 
 def _block_pairs(anchors: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every block of anchors beside every block of rows; the few anchors are repeated, not the rows."""
+    """Every block of anchors beside every block of rows; the few anchors are repeated, not the rows.
+
+    The repeated anchors grow with the square of the table, while Spark takes
+    them for as small as the anchors themselves.  The merge join keeps them from
+    being gathered in the driver and sent to every task.
+    """
     def blocks(table: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
         count = -(-table.count() // size) or 1
         return (table.groupBy((F.pmod(F.xxhash64("vec_id"), F.lit(count))).cast("int").alias("block"))
@@ -153,7 +158,7 @@ def _block_pairs(anchors: DataFrame, rows: DataFrame) -> DataFrame:
     many, count = blocks(rows, BLOCK_ROWS, "of_rows")
     few, _ = blocks(anchors, BLOCK_ANCHORS, "of_anchors")
     spread = few.select("of_anchors", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"))
-    return spread.join(many, "block").select("of_anchors", "of_rows")
+    return spread.join(many.hint("merge"), "block").select("of_anchors", "of_rows")
 
 
 def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 3, percent: tuple[int, int] = (50, 95),
