@@ -11,6 +11,8 @@ from threadsieve.functions.cleaning import clean_text
 from threadsieve.functions.stemming import stem_word
 from threadsieve.operators import analysis as an
 
+from .conftest import rows
+
 TOKEN = re.compile("[0-9_a-zа-я]+")
 
 
@@ -86,3 +88,16 @@ def test_stopwords_keep_positions(spark):
     got = an.remove_stopwords(an.tokenize(df)).orderBy("pos").collect()
     assert [(r.pos, r.term) for r in got] == [(2, "router"), (5, "modem")]
     assert an.remove_stopwords(an.tokenize(df), []).count() == 5
+
+
+@pytest.mark.parametrize("invert", [an.build_postings])
+def test_postings_are_grouped_within_their_document(spark, invert):
+    docs = spark.createDataFrame(
+        [(65, 1, 1, "Router the routers", "fixed the fix of the router"), (129, 1, 0, "", None), (193, 1, 1, None, "the [b]the[/b]")],
+        "id bigint, contenttypeid int, visible int, grouptitle string, keywordtext string")
+    words = an.Analyzer(stopwords=("the",), wordforms={"fixed": "fix"})
+    joined = an.Analyzer(stopwords=spark.createDataFrame([("the",)], "term string"), wordforms={"fixed": "fix"})
+    assert "Exchange" not in invert(docs, words)._jdf.queryExecution().executedPlan().toString()
+    found = rows(invert(docs, words), "id", "field", "term", "tf", "positions")
+    assert (65, "keywordtext", "fix", 2, [1, 3]) in found and (65, "grouptitle", "router", 2, [1, 3]) in found
+    assert rows(invert(docs, words)) == rows(invert(docs, joined)) and len(found) == 4
