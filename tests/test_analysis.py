@@ -90,7 +90,7 @@ def test_stopwords_keep_positions(spark):
     assert an.remove_stopwords(an.tokenize(df), []).count() == 5
 
 
-@pytest.mark.parametrize("invert", [an.build_postings])
+@pytest.mark.parametrize("invert", [an.build_postings, an.index_postings])
 def test_postings_are_grouped_within_their_document(spark, invert):
     docs = spark.createDataFrame(
         [(65, 1, 1, "Router the routers", "fixed the fix of the router"), (129, 1, 0, "", None), (193, 1, 1, None, "the [b]the[/b]")],
