@@ -44,7 +44,7 @@ def test_document_joins_hash_the_attributes_and_stream_the_texts(spark, tiny, jo
     assert len(joins) == 1 and "BuildRight" in joins[0]
 
 
-@pytest.mark.parametrize("job", [jobs.post_field_lengths])
+@pytest.mark.parametrize("job", [jobs.post_field_lengths, jobs.posts_matching_any])
 def test_texts_are_cleaned_and_split_once_per_scan(spark, tiny, job):
     steps = _plan(job(spark, tiny)).splitlines()
     assert sum("regexp_extract_all(" in step for step in steps) == sum("[quote(" in step for step in steps) == 1
