@@ -1,6 +1,7 @@
 """Relevance, collapsing, top-k, matching and similar threads against plain-Python versions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from threadsieve import jobs
 from threadsieve.plans import similar as sim
@@ -136,6 +137,35 @@ def test_similar_threads_all_exact_at_any_depth(spark, sf001, posts, titles, dep
         assert sorted(by_thread.get(tid, [])) == _similar_brute(docs, titles, title, tid), tid
 
 
+def _joined_rows(step) -> list[int]:
+    """How many rows each join of an executed plan made."""
+    name = step.nodeName()
+    below = [step.executedPlan()] if name == "AdaptiveSparkPlan" else [step.plan()] if name.endswith("QueryStage") else [
+        step.children().apply(i) for i in range(step.children().size())]
+    own = [step.metrics().apply("numOutputRows").value()] if "Join" in name else []
+    return own + [rows for part in below for rows in _joined_rows(part)]
+
+
+@pytest.mark.parametrize("most_words, depth", [(0, 2), (3, 64), (5, 1)])
+def test_similar_threads_all_exact_for_long_titles(spark, sf001, most_words, depth):
+    """Titles that count as long are matched another way, with the same result."""
+    docs, threads = jobs.post_documents(spark, sf001), spark.read.parquet(sf001 + "/thread.parquet").select("threadid", "title")
+    expected = sim.similar_threads_all(docs, threads, days=0).collect()
+    got = sim.similar_threads_all(docs, threads, days=0, depth=depth, most_words=most_words).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_similar_threads_grow_with_the_titles_not_with_their_pairs(spark):
+    """Titles made up from a few dozen words, as in a forum about one thing; no join may make a row for each pair that shares one."""
+    count, words = 3000, [F.concat(F.lit(f"w{n}x"), F.col("id") % n) for n in (17, 19, 23)]
+    threads = spark.range(1, count + 1).select(F.col("id").alias("threadid"), F.concat_ws(" ", F.lit("router"), *words).alias("title"))
+    docs = threads.select((F.col("threadid") * 64 + 1).alias("id"), F.col("threadid").alias("groupid"), F.col("title").alias("grouptitle"),
+                          F.lit(True).alias("isfirst"), F.lit(1).alias("groupvisible"), F.lit(1).alias("groupopen"), F.lit(0).alias("groupdateline"))
+    found = sim.similar_threads_all(docs, threads, days=0)
+    assert len(found.collect()) == 5 * count
+    assert 0 < max(_joined_rows(found._jdf.queryExecution().executedPlan())) < 100 * count
+
+
 def test_ranking_on_odd_rows(spark, odd):
     """Relevance, the collapse and every thread's similar threads on data with NULLs and repeated rows."""
     docs = {r.id: r for r in jobs.post_documents(spark, odd).select(
