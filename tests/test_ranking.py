@@ -155,13 +155,24 @@ def test_similar_threads_all_exact_for_long_titles(spark, sf001, most_words, dep
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
 
 
-def test_similar_threads_grow_with_the_titles_not_with_their_pairs(spark):
-    """Titles made up from a few dozen words, as in a forum about one thing; no join may make a row for each pair that shares one."""
-    count, words = 3000, [F.concat(F.lit(f"w{n}x"), F.col("id") % n) for n in (17, 19, 23)]
+def _titles_of_few_words(spark, count):
+    """Titles made up from a few dozen words, as in a forum about one thing."""
+    words = [F.concat(F.lit(f"w{n}x"), F.col("id") % n) for n in (17, 19, 23)]
     threads = spark.range(1, count + 1).select(F.col("id").alias("threadid"), F.concat_ws(" ", F.lit("router"), *words).alias("title"))
-    docs = threads.select((F.col("threadid") * 64 + 1).alias("id"), F.col("threadid").alias("groupid"), F.col("title").alias("grouptitle"),
-                          F.lit(True).alias("isfirst"), F.lit(1).alias("groupvisible"), F.lit(1).alias("groupopen"), F.lit(0).alias("groupdateline"))
-    found = sim.similar_threads_all(docs, threads, days=0)
+    return threads, threads.select((F.col("threadid") * 64 + 1).alias("id"), F.col("threadid").alias("groupid"), F.col("title").alias("grouptitle"),
+                                   F.lit(True).alias("isfirst"), F.lit(1).alias("groupvisible"), F.lit(1).alias("groupopen"), F.lit(0).alias("groupdateline"))
+
+
+@pytest.mark.parametrize("from_index", [False, True])
+def test_similar_threads_grow_with_the_titles_not_with_their_pairs(spark, from_index):
+    """No join may make a row for each pair of titles that shares a word."""
+    count = 3000
+    threads, docs = _titles_of_few_words(spark, count)
+    if from_index:
+        stored = docs.select("*", F.explode(F.split("grouptitle", " ")).alias("term"), F.lit(1000).cast("bigint").alias("w"))
+        found = sim.similar_threads_from_index(stored, threads, days=0)
+    else:
+        found = sim.similar_threads_all(docs, threads, days=0)
     assert len(found.collect()) == 5 * count
     assert 0 < max(_joined_rows(found._jdf.queryExecution().executedPlan())) < 100 * count
 
