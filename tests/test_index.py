@@ -2,12 +2,15 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from threadsieve import jobs
+from threadsieve.operators.analysis import build_postings
 from threadsieve.operators.changes import high_water_mark
 from threadsieve.operators.documents import docs_post
 from threadsieve.plans import index as ix
+from threadsieve.session import setting
 from threadsieve.sources import publish as pub
 from threadsieve.sources.tables import ForumTables
 
@@ -90,6 +93,25 @@ def test_published_postings_are_sorted_by_term(spark, tiny):
     assert len(out) == 1 and out[0].contenttypeid == 1 and out[0].documents > 0 and out[0].postings > 0
 
 
+def test_postings_are_sorted_where_they_are_made(spark, tmp_path):
+    words = [f"w{i:02d}" for i in range(40)]
+    docs = spark.range(1, 301, numPartitions=4).select(
+        (F.col("id") * 64 + 1).alias("id"), F.lit(1).cast("bigint").alias("contenttypeid"), F.lit("title").alias("grouptitle"),
+        F.lit(" ".join(reversed(words))).alias("keywordtext"))
+    keys = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.files.maxPartitionBytes")
+    before = [spark.conf.get(key) for key in keys]
+    with setting(spark, keys[0], "false"):
+        version = pub.publish_index(docs, None, str(tmp_path), derive=lambda written: (build_postings(written), {}))
+    assert [spark.conf.get(key) for key in keys] == before
+    postings = pub.read_version(spark, str(tmp_path), "main", version, "postings").select("id", "term", F.col("_metadata.file_path").alias("file"))
+    found = postings.collect()
+    assert len(found) == 300 * 41
+    assert len({(r.id, r.file) for r in found}) == 300, "a document's postings must not be dealt over several files"
+    for file in {r.file for r in found}:
+        stored = [(r["term"], r["id"]) for r in pq.read_table(file.removeprefix("file:"), columns=["term", "id"]).to_pylist()]
+        assert stored == sorted(stored)
+
+
 def test_feed_round_trip(spark, tiny, tmp_path):
     from threadsieve.sources import feed
 
