@@ -101,3 +101,11 @@ def test_postings_are_grouped_within_their_document(spark, invert):
     found = rows(invert(docs, words), "id", "field", "term", "tf", "positions")
     assert (65, "keywordtext", "fix", 2, [1, 3]) in found and (65, "grouptitle", "router", 2, [1, 3]) in found
     assert rows(invert(docs, words)) == rows(invert(docs, joined)) and len(found) == 4
+
+
+def test_postings_come_in_the_order_an_index_stores(spark):
+    docs = spark.createDataFrame([(129, "b a b", None), (65, None, "c я a"), (72, "a", "B"), (None, "", None)],
+                                 "id bigint, grouptitle string, keywordtext string").coalesce(1)
+    found = [(r.id, r.term, r.tf, r.positions) for r in an.build_postings(docs, an.Analyzer(stopwords=("c",))).collect()]
+    assert found == [(65, "a", 1, [3]), (129, "a", 1, [2]), (129, "b", 2, [1, 3]), (65, "я", 1, [2]),
+                     (72, "a", 1, [1]), (72, "b", 1, [1])]
