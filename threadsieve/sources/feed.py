@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadsieve.session import checkpointed
+
 # Characters XML 1.0 does not allow in text, removed before escaping.
 _INVALID_XML = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
 
@@ -77,7 +79,8 @@ def export_feed(docs: DataFrame, kill: DataFrame | None, path: str, fields=("gro
     for p in parts[1:]:
         lines = lines.unionByName(p.select(F.col("section").cast("int"), "id", "value"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (lines.repartitionByRange(n, "section", "id").sortWithinPartitions("section", "id")
+    # Range partitioning reads its input several times, so the lines are made once and stored.
+    (checkpointed(lines).repartitionByRange(n, "section", "id").sortWithinPartitions("section", "id")
      .select("value").write.mode("overwrite").text(path))
 
 
