@@ -48,3 +48,12 @@ def test_document_joins_hash_the_attributes_and_stream_the_texts(spark, tiny, jo
 def test_texts_are_cleaned_and_split_once_per_scan(spark, tiny, job):
     steps = _plan(job(spark, tiny)).splitlines()
     assert sum("regexp_extract_all(" in step for step in steps) == sum("[quote(" in step for step in steps) == 1
+
+
+def test_folding_makes_no_string_of_every_character(spark, tiny):
+    assert "translate(" not in _plan(jobs.tokenize_posts(spark, tiny))
+
+
+def test_exception_phrases_are_searched_in_one_pass(spark, tiny):
+    steps = _plan(jobs.tokenize_posts_with_exceptions(spark, tiny))
+    assert "split(regexp_replace(" in steps and "zip_with" not in steps
