@@ -50,6 +50,10 @@ def test_texts_are_cleaned_and_split_once_per_scan(spark, tiny, job):
     assert sum("regexp_extract_all(" in step for step in steps) == sum("[quote(" in step for step in steps) == 1
 
 
+def test_relevance_analyses_texts_once_for_lengths_and_matches(spark, tiny):
+    assert "[quote(" not in _plan(jobs.post_relevance(spark, tiny))
+
+
 def test_folding_makes_no_string_of_every_character(spark, tiny):
     assert "translate(" not in _plan(jobs.tokenize_posts(spark, tiny))
 
