@@ -50,6 +50,11 @@ def test_texts_are_cleaned_and_split_once_per_scan(spark, tiny, job):
     assert sum("regexp_extract_all(" in step for step in steps) == sum("[quote(" in step for step in steps) == 1
 
 
+@pytest.mark.parametrize("job", [jobs.posts_matching_any, jobs.posts_matching_any_field])
+def test_matching_reads_post_texts_once(spark, tiny, job):
+    assert sum("FileScan" in step and "pagetext" in step for step in _plan(job(spark, tiny)).splitlines()) == 1
+
+
 def test_relevance_analyses_texts_once_for_lengths_and_matches(spark, tiny):
     assert "[quote(" not in _plan(jobs.post_relevance(spark, tiny))
 

@@ -7,12 +7,12 @@ terms matches nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadsieve.functions.text import QUERY_OPERATOR_CHARS
-from threadsieve.operators.analysis import PLAIN, Analyzer, query_terms
-from threadsieve.operators.ranking import query_postings
+from threadsieve.operators.analysis import PLAIN, Analyzer, query_terms, stem_tokens
+from threadsieve.operators.ranking import near_words, plain_vocabulary, query_postings
 
 
 def is_blank(text) -> bool:
@@ -30,6 +30,12 @@ def matched_ids(docs: DataFrame, terms, field: str = "keywordtext", analyzer: An
     return query_postings(docs, terms, field, analyzer).select("id").distinct()
 
 
+def holds_any(docs: DataFrame, terms: list, fields, analyzer: Analyzer = PLAIN) -> Column:
+    """Whether one of ``fields`` holds a word whose stem is in ``terms``, decided in the document's own row."""
+    near = F.concat(*(near_words(docs, terms, f, analyzer) for f in fields))
+    return F.exists(stem_tokens(near) if analyzer.stem else near, lambda t: t.isin(terms))
+
+
 def match_any(docs: DataFrame, text, field: str = "keywordtext", analyzer: Analyzer = PLAIN) -> DataFrame:
     """Documents whose field holds at least one word of the query."""
     if is_blank(text):
@@ -37,6 +43,8 @@ def match_any(docs: DataFrame, text, field: str = "keywordtext", analyzer: Analy
     terms = query_terms(docs.sparkSession, text, analyzer)
     if not terms:
         return docs.where(F.lit(False))
+    if plain_vocabulary(analyzer):
+        return docs.where(F.col("id").isNotNull()).where(holds_any(docs, terms, (field,), analyzer))
     return docs.join(matched_ids(docs, terms, field, analyzer), "id", "left_semi")
 
 
@@ -61,10 +69,13 @@ def match_all_fields(docs: DataFrame, text, analyzer: Analyzer = PLAIN, fields=(
     terms = query_terms(docs.sparkSession, text, analyzer)
     if not terms:
         return docs.where(F.lit(False))
+    tagged = F.exists("taglist", lambda tag: tag.cast("string").isin(terms))
+    if plain_vocabulary(analyzer):
+        return docs.where(F.col("id").isNotNull()).where(holds_any(docs, terms, fields, analyzer) | F.coalesce(tagged, F.lit(False)))
     ids = None
     for f in fields:
         m = matched_ids(docs, terms, f, analyzer)
         ids = m if ids is None else ids.unionByName(m)
-    tag_hits = docs.where(F.exists("taglist", lambda tag: tag.cast("string").isin(terms))).select("id")
+    tag_hits = docs.where(tagged).select("id")
     ids = ids.unionByName(tag_hits).distinct()
     return docs.join(ids, "id", "left_semi")
