@@ -1,5 +1,7 @@
 """Plan checks: filters reach the scans, per-group limits run before shuffles, Python stays vectorised."""
 
+import re
+
 import pytest
 
 from threadsieve import jobs
@@ -50,6 +52,12 @@ def test_texts_are_cleaned_and_split_once_per_scan(spark, tiny, job):
     assert sum("regexp_extract_all(" in step for step in steps) == sum("[quote(" in step for step in steps) == 1
 
 
+def test_post_texts_are_shuffled_once_and_huge_threads_dealt_over_tasks(spark, tiny):
+    plan = _plan(jobs.post_documents(spark, tiny).select("id", "keywordtext", "grouptitle"))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)", plan)
+    assert shuffles.count(("threadid", "part")) == 2 and "hashpartitioning(postid#" not in plan
+
+
 @pytest.mark.parametrize("job", [jobs.posts_matching_any, jobs.posts_matching_any_field])
 def test_matching_reads_post_texts_once(spark, tiny, job):
     assert sum("FileScan" in step and "pagetext" in step for step in _plan(job(spark, tiny)).splitlines()) == 1
